@@ -1,0 +1,60 @@
+"""Order-insensitive comparison of a Spark result with DuckDB SQL over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import glob
+import math
+import os
+
+import duckdb
+
+
+def duck(root: str) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    for path in sorted(glob.glob(os.path.join(root, "*.parquet"))):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    return con
+
+
+def _norm(v):
+    if v is None:
+        return None
+    if isinstance(v, float):
+        return None if math.isnan(v) else v
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if hasattr(v, "item") and not isinstance(v, (str, bytes)):
+        return _norm(v.item())
+    return v
+
+
+def _key(row):
+    return tuple((v is None, str(type(v).__name__) if v is not None else "", v if v is not None else 0)
+                 if not isinstance(v, float) else (False, "n", round(v, 6)) for v in row)
+
+
+def _close(a, b, rel=1e-9, abs_=1e-9):
+    if a is None or b is None:
+        return a is None and b is None
+    if isinstance(a, float) or isinstance(b, float):
+        return math.isclose(float(a), float(b), rel_tol=rel, abs_tol=abs_)
+    return a == b
+
+
+def rows_of_spark(df):
+    return [tuple(_norm(v) for v in r) for r in df.collect()]
+
+
+def assert_same(spark_df, root: str, sql: str, rel: float = 1e-9):
+    con = duck(root)
+    rel_ = con.sql(sql)
+    expected = [tuple(_norm(v) for v in r) for r in rel_.fetchall()]
+    got = rows_of_spark(spark_df)
+    assert [c.lower() for c in spark_df.columns] == [c.lower() for c in rel_.columns], (spark_df.columns, rel_.columns)
+    assert len(got) == len(expected), (len(got), len(expected))
+    got_s = sorted(got, key=_key)
+    exp_s = sorted(expected, key=_key)
+    for g, e in zip(got_s, exp_s):
+        assert all(_close(a, b, rel) for a, b in zip(g, e)), (g, e)
