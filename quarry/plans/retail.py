@@ -225,7 +225,7 @@ def category_price_stats(spark: SparkSession, root: str) -> DataFrame:
     return (read_table(spark, root, "products").groupBy("categoria")
             .agg(F.count(F.lit(1)).alias("n_products"), F.min("preco").alias("min_preco"),
                  F.max("preco").alias("max_preco"),
-                 (money_total("preco") / F.count("preco")).alias("avg_preco")))
+                 F.try_divide(money_total("preco"), F.count("preco")).alias("avg_preco")))
 
 
 CATEGORY_PRICE_STATS_SQL = """
