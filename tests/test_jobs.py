@@ -43,3 +43,10 @@ def test_mart_partition_folders_per_status(spark, odd, tmp_path):
     dirs = sorted(d for d in os.listdir(path) if d.startswith("status="))
     assert "status=__HIVE_DEFAULT_PARTITION__" in dirs
     assert any(d == "status=GOLD " or d.startswith("status=GOLD") for d in dirs)
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_reading_arrival_time_parts(spark, request, which):
+    from quarry.plans import telemetry as TL
+    root = request.getfixturevalue(which)
+    assert_same(TL.reading_arrival_time_parts(spark, root), root, TL.READING_ARRIVAL_TIME_PARTS_SQL)
