@@ -154,3 +154,18 @@ def test_random_forest_and_report(spark, sf):
     rep = MD.regression_report(spark, sf).first()
     assert rep["n_train"] + rep["n_test"] == model_table(spark, sf).count()
     assert rep["rmse"] == pytest.approx(np.sqrt(rep["mse"]), rel=1e-9) and rep["mse"] >= rep["mae"] ** 2 - 1e-15
+
+
+def test_knn_matches_brute_force_with_far_queries(spark):
+    rng = np.random.default_rng(3)
+    pts = rng.normal(size=(300, 3)); pts[:40, :2] = 0.5  # made-up points, a repeated location among them
+    lab = rng.normal(size=300)
+    train = spark.createDataFrame([(i, *map(float, p), float(v)) for i, (p, v) in enumerate(zip(pts, lab))],
+                                  "id long, a double, b double, c double, v double")
+    qs = np.vstack([rng.normal(size=(25, 3)), [[40.0, -30.0, 0.0]]])
+    q = spark.createDataFrame([(1000 + i, *map(float, p)) for i, p in enumerate(qs)], "id long, a double, b double, c double")
+    got = {r["id"]: r["prediction"] for r in knn_mean(train, q, ["a", "b", "c"], "v", "id", k=5).collect()}
+    for i, p in enumerate(qs):
+        d = ((pts - p) ** 2).sum(1)
+        order = np.lexsort((np.arange(300), d))[:5]
+        assert got[1000 + i] == pytest.approx(lab[order].mean(), abs=1e-12)
