@@ -263,3 +263,33 @@ SELECT CAST(regr_count(taxvaluedollarcnt, calculatedfinishedsquarefeet) AS BIGIN
        regr_intercept(taxvaluedollarcnt, calculatedfinishedsquarefeet) AS intercept
 FROM properties
 """
+
+
+def prepare_features(props: DataFrame, sales: DataFrame, limit: float = 0.6) -> DataFrame:
+    """Raw parcel tables to a clean numeric table, step by step in a fixed order.
+
+    Join each parcel to its sales and keep the earliest; drop columns with more
+    than ``limit`` of values missing; derive building age and rescale
+    coordinates and census codes (dropping the year and date inputs); fill
+    remaining gaps with each column's mode; replace text columns by their
+    0-based code ranks; finally drop the census block code and the land-use
+    labels. ``parcelid`` is kept as the table's key. Each value-dependent
+    step (which columns, which modes, which codes) is one small aggregate.
+    """
+    first = earliest_sales(props, sales)
+    _, kept = drop_sparse_columns(first, limit)
+    present = set(kept.columns)
+    divisors = {c: d for c, d in {"latitude": 1e6, "longitude": 1e6, "censustractandblock": 1e12,
+                                  "rawcensustractandblock": 1e6}.items() if c in present}
+    diffs = {"yeardifference": ("assessmentyear", "yearbuilt")} if {"assessmentyear", "yearbuilt"} <= present else {}
+    rescaled = rescale_features(kept, diffs, divisors, ["assessmentyear", "yearbuilt", "transactiondate"])
+    filled = fit_modes(rescaled, [c for c in rescaled.columns if c != "parcelid"]).transform(rescaled)
+    text_cols = [f.name for f in filled.schema.fields if f.dataType.simpleString() == "string"]
+    for c in text_cols:
+        filled = encode_labels(fit_land_use_codes(filled, c), filled, c).drop(c)
+    return filled.drop("censustractandblock", "propertycountylandusecode_labels")
+
+
+def prepare_parcel_features(spark: SparkSession, root: str) -> DataFrame:
+    """The clean numeric parcel table used for modelling, from the raw attribute and sale tables."""
+    return prepare_features(read_table(spark, root, "properties"), read_table(spark, root, "parcel_sales"))

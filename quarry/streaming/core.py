@@ -154,6 +154,22 @@ def decode_payloads(records: DataFrame, data_col: str = "data") -> DataFrame:
                   .drop("_p"))
 
 
+def select_shards(records: DataFrame, shards: list[str] | None = None, start_after: str | None = None,
+                  key: str = "sequence_number", shard_col: str = "shard_id") -> DataFrame:
+    """Records of the given shards (all by default) after a start sequence number.
+
+    Sequence numbers are decimal text and grow per shard; they compare as
+    numbers of equal length, so shorter ones are padded before comparing.
+    """
+    out = records
+    if shards:
+        out = out.where(F.col(shard_col).isin(*shards))
+    if start_after is not None:
+        width = 64
+        out = out.where(F.lpad(F.col(key), width, "0") > F.lpad(F.lit(start_after), width, "0"))
+    return out
+
+
 def decode_record_log(records: DataFrame, good: str, quarantine: str, checkpoint: str,
                       key: str = "sequence_number", arrival: str = "arrival_ts",
                       redelivery_window: str = "2 hours") -> None:

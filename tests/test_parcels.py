@@ -65,3 +65,19 @@ def test_sparse_columns_keep_equal_share(spark):
     df = spark.createDataFrame(rows, "k long, a double, b double")
     report, kept = drop_sparse_columns(df, 0.6)
     assert kept.columns == ["k", "a"]
+
+
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_prepare_features_clean_and_keyed(spark, request, which):
+    root = request.getfixturevalue(which)
+    out = P.prepare_parcel_features(spark, root)
+    assert "parcelid" in out.columns and "yeardifference" in out.columns
+    assert not {"assessmentyear", "yearbuilt", "transactiondate", "censustractandblock",
+                "propertycountylandusecode", "propertycountylandusecode_labels"} & set(out.columns)
+    assert all(f.dataType.simpleString() != "string" for f in out.schema.fields)
+    assert out.count() == P.model_table(spark, root).count() == out.select("parcelid").distinct().count()
+    row = out.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in out.columns]).first()
+    report = {r["column_name"]: r["dropped"] for r in P.sparse_column_report(spark, root).collect()}
+    for c in out.columns:
+        assert report.get(c, False) is False
+    assert all(v == 0 for k, v in row.asDict().items() if k != "yeardifference")
