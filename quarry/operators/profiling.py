@@ -36,8 +36,10 @@ def exact_quantiles(df: DataFrame, col: str, probs: list[float]) -> dict:
     task sees all values); only the two neighbours of each requested
     position are fetched. Returns ``{"n": n, p: value}``.
     """
-    vals = df.select(q(col).alias("v")).where(~is_missing(df, col))
-    ranked = sequential_id(vals, [F.col("v").asc()], "pos", start=0).cache()
+    # A random tie-break lets a heavily repeated value spread over several
+    # ranges; the order among equal values does not change any quantile.
+    vals = df.select(q(col).alias("v"), F.rand(17).alias("_tie")).where(~is_missing(df, col))
+    ranked = sequential_id(vals, [F.col("v").asc(), F.col("_tie").asc()], "pos", start=0).cache()
     n = ranked.count()
     out: dict = {"n": n}
     if n == 0:

@@ -17,8 +17,7 @@ from pyspark.sql import functions as F
 from quarry.ml import trees as T
 from quarry.ml.boosting import AdaBoostR2Model, fit_adaboost_r2
 from quarry.ml.evaluation import regression_metrics
-from quarry.ml.features import (ScalerModel, contiguous_folds, fit_unit_variance, fit_zscore, hash_split,
-                                stage_split)
+from quarry.ml.features import contiguous_folds, fit_unit_variance, fit_zscore, hash_split, stage_split
 from quarry.ml.knn import knn_mean
 from quarry.ml.linear import coefficients, cross_validated_r2, fit_least_squares
 from quarry.operators.profiling import describe

@@ -6,9 +6,8 @@ from pyspark.sql import functions as F
 
 from quarry.ml.features import contiguous_folds, fit_unit_variance, fit_zscore, hash_split
 from quarry.ml.knn import knn_mean
-from quarry.ml.linear import cross_validated_r2
 from quarry.plans import models as MD
-from quarry.plans.parcels import LABEL, MODEL_FEATURES, model_table
+from quarry.plans.parcels import MODEL_FEATURES, model_table
 from tests.oracle import assert_same, duck
 
 
