@@ -1,4 +1,6 @@
-"""Order-insensitive comparison of a Spark result with DuckDB SQL over the same tables."""
+"""Order-insensitive comparison of a Spark result with DuckDB SQL over the same tables.
+
+Each table folder is exposed to DuckDB as one view per Parquet file."""
 
 from __future__ import annotations
 

@@ -3,7 +3,7 @@ import pytest
 from quarry.plans import flights as FL
 from quarry.plans import mart as M
 from quarry.plans import prescriptions as PR
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 CASES = [
     (FL.flight_routes_distinct_count, FL.FLIGHT_ROUTES_DISTINCT_COUNT_SQL),

@@ -8,7 +8,7 @@ from quarry.ml.features import contiguous_folds, fit_unit_variance, fit_zscore,
 from quarry.ml.knn import knn_mean
 from quarry.plans import models as MD
 from quarry.plans.parcels import MODEL_FEATURES, model_table
-from tests.oracle import assert_same, duck
+from tests.sqlcheck import assert_same, duck
 
 
 def _model_rows(sf):

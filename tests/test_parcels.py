@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 from quarry.operators.cleaning import drop_sparse_columns, fit_modes
 from quarry.operators.profiling import exact_quantiles, histogram
 from quarry.plans import parcels as P
-from tests.oracle import assert_same, duck
+from tests.sqlcheck import assert_same, duck
 
 CASES = [
     (P.parcel_join_dedup, P.PARCEL_JOIN_DEDUP_SQL),

@@ -1,7 +1,7 @@
 import pytest
 
 from quarry.plans import retail as R
-from tests.oracle import assert_same
+from tests.sqlcheck import assert_same
 
 CASES = [
     (R.top_five_categories_per_year, R.TOP_FIVE_CATEGORIES_PER_YEAR_SQL),
