@@ -19,7 +19,7 @@ from quarry.ml.boosting import AdaBoostR2Model, fit_adaboost_r2
 from quarry.ml.evaluation import regression_metrics
 from quarry.ml.features import contiguous_folds, fit_unit_variance, fit_zscore, hash_split, stage_split
 from quarry.ml.knn import knn_mean
-from quarry.ml.linear import coefficients, cross_validated_r2, fit_least_squares
+from quarry.ml.linear import coefficients, cross_validated_r2, fit_least_squares, model_summary
 from quarry.operators.profiling import describe
 from quarry.plans.parcels import LABEL, MODEL_FEATURES, model_table
 from quarry.session import work_path
@@ -90,6 +90,12 @@ def linear_regression_fit(spark: SparkSession, root: str, path: str | None = Non
     return spark.createDataFrame(coefficients(loaded, MODEL_FEATURES), "term string, coefficient double")
 
 
+def linear_model_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Coefficients and estimator parameters of the least-squares parcel model as name/value rows."""
+    model = fit_least_squares(model_table(spark, root), MODEL_FEATURES, LABEL)
+    return spark.createDataFrame(model_summary(model, MODEL_FEATURES), "name string, value string")
+
+
 def score_predictions(spark: SparkSession, root: str) -> DataFrame:
     """Every parcel scored by the least-squares model fitted on all of them."""
     m = model_table(spark, root)

@@ -168,3 +168,8 @@ def test_knn_matches_brute_force_with_far_queries(spark):
         d = ((pts - p) ** 2).sum(1)
         order = np.lexsort((np.arange(300), d))[:5]
         assert got[1000 + i] == pytest.approx(lab[order].mean(), abs=1e-12)
+
+
+def test_linear_model_summary_rows(spark, sf):
+    rows = {r["name"]: r["value"] for r in MD.linear_model_summary(spark, sf).collect()}
+    assert "coef:intercept" in rows and "param:regParam" in rows and rows["param:solver"] == "'normal'"
