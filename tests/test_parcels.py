@@ -86,4 +86,4 @@ def test_prepare_features_clean_and_keyed(spark, request, which):
 def test_drop_sparse_property_columns(spark, sf):
     report = {r["column_name"]: r["dropped"] for r in P.sparse_column_report(spark, sf).collect()}
     kept = P.drop_sparse_property_columns(spark, sf).columns
-    assert kept == [c for c, d in report.items() if not d] or set(kept) == {c for c, d in report.items() if not d}
+    assert set(kept) == {c for c, d in report.items() if not d}
