@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quarry.session import checkpoint_root
+
 
 def top_n_per_group(df: DataFrame, group_cols: list[str], order_cols: list[Column], n: int) -> DataFrame:
     """Exactly the first ``n`` rows per group in the given order, even on ties.
@@ -25,13 +27,19 @@ def sequential_id(df: DataFrame, order_cols: list[Column], name: str = "position
     ``partitions`` rows), and a row's position is its range offset plus its
     index inside the range. Ties in ``order_cols`` get distinct positions in
     an unspecified order, so callers end the order with a unique key.
+
+    The ranged rows are checkpointed once to the shared checkpoint folder:
+    range bounds come from sampling, so the counts and the numbering must
+    read the same stored partitions, also after an executor is lost.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     ranged = (df.repartitionByRange(n, *order_cols)
                 .sortWithinPartitions(*order_cols)
                 .withColumn("_part", F.spark_partition_id())
-                .withColumn("_mono", F.monotonically_increasing_id()))
+                .withColumn("_mono", F.monotonically_increasing_id())
+                .checkpoint())
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_mono").alias("_first"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", "_first",

@@ -36,7 +36,6 @@ def test_projection_pruned_at_scan(spark, sf):
 
 def test_directory_order_has_no_global_window(spark, sf):
     plan = _plan(retail.shopper_directory_order(spark, sf)).split("== Physical Plan ==")[1]
-    assert "rangepartitioning" in plan
     assert "row_number" not in plan
 
 
@@ -48,3 +47,15 @@ def test_top_n_uses_group_limit(spark, sf):
 def test_first_sale_per_parcel_is_an_aggregate(spark, sf):
     plan = _plan(parcels.parcel_join_dedup(spark, sf))
     assert "min_by" in plan and "Window" not in plan
+
+
+def test_sequential_id_after_a_shuffle_is_gap_free(spark):
+    from pyspark.sql import functions as F
+
+    from quarry.operators.windows import sequential_id
+    df = (spark.range(5000).withColumn("k", (F.col("id") * 7919) % 1000)
+          .repartition(13, "k").groupBy("k").agg(F.count(F.lit(1)).alias("n"), F.max("id").alias("m")))
+    out = sequential_id(df, [F.col("n").desc(), F.col("k").asc()], "pos", partitions=6).collect()
+    assert sorted(r["pos"] for r in out) == list(range(1, len(out) + 1))
+    ordered = sorted(out, key=lambda r: r["pos"])
+    assert [(r["n"], r["k"]) for r in ordered] == sorted(((r["n"], r["k"]) for r in out), key=lambda t: (-t[0], t[1]))
