@@ -74,3 +74,50 @@ def test_select_shards_and_start(spark):
     df = spark.createDataFrame([("9", "s1"), ("10", "s1"), ("11", "s2")], "sequence_number string, shard_id string")
     out = sorted(r[0] for r in S.select_shards(df, ["s1"], "9").collect())
     assert out == ["10"]
+
+
+def _records(spark, rows, path):
+    # Made-up sensor records for the test.
+    df = spark.createDataFrame(rows, "sequence_number string, shard_id string, partition_key string, "
+                                     "arrival_ts timestamp_ntz, data binary")
+    df.coalesce(1).write.mode("overwrite").parquet(path)
+
+
+def test_decode_restart_keeps_each_record_once(spark, tmp_path):
+    import datetime as dt
+    import glob
+    import shutil
+    good, quar, ck, land = (str(tmp_path / x) for x in ("good", "quar", "ck", "land"))
+    os.makedirs(land)
+    t = dt.datetime(2024, 3, 1, 0, 0, 0)
+    body = lambda i: json.dumps({"idtemp": f"0-{i}", "data": "21.0", "type": "temperature",
+                                 "timestamp": "2024-03-01 00:00:00"}).encode()
+    first = [(str(i), "s0", "01", t + dt.timedelta(minutes=i), body(i)) for i in range(5)]
+    first.append(("2", "s0", "01", t + dt.timedelta(minutes=2), body(2)))
+    second = [(str(i), "s0", "01", t + dt.timedelta(hours=5, minutes=i), body(i)) for i in range(5, 8)]
+    second.append(("3", "s0", "01", t + dt.timedelta(minutes=3), body(3)))
+    second.append(("9", "s0", "01", t + dt.timedelta(hours=6), b'{"idtemp": "0-9", "da'))
+    for n, rows in enumerate([first, second]):
+        _records(spark, rows, str(tmp_path / f"stage{n}"))
+        part = glob.glob(str(tmp_path / f"stage{n}" / "part-*.parquet"))[0]
+        shutil.copyfile(part, os.path.join(land, f"{n}.parquet"))
+        os.utime(os.path.join(land, f"{n}.parquet"), (1_000_000 + n, 1_000_000 + n))
+        schema = spark.read.parquet(str(tmp_path / "stage0")).schema
+        S.decode_record_log(S.stream_files(spark, "parquet", land, schema), good, quar, ck)
+    seqs = sorted(r["sequence_number"] for r in spark.read.parquet(good).collect())
+    assert seqs == [str(i) for i in range(8)]
+    assert [r["sequence_number"] for r in spark.read.parquet(quar).collect()] == ["9"]
+
+
+def test_publish_rerun_adds_nothing(spark, tmp_path):
+    src, sink, ck = str(tmp_path / "src"), str(tmp_path / "sink"), str(tmp_path / "ck")
+    spark.createDataFrame([(1, "Ana", "Silva"), (2, "Bo", "Lee")], "emp_no long, first_name string, last_name string") \
+        .write.parquet(src)
+    schema = spark.read.parquet(src).schema
+    for _ in range(2):
+        msgs = S.keyed_messages(S.stream_files(spark, "parquet", src, schema), F.col("emp_no"),
+                                {"idvendedor": F.col("emp_no").cast("string"),
+                                 "nome": F.concat_ws(" ", "first_name", "last_name")})
+        S.publish(msgs, sink, ck)
+    rows = sorted((r["partition_key"], json.loads(r["data"])["nome"]) for r in spark.read.json(sink).collect())
+    assert rows == [("1", "Ana Silva"), ("2", "Bo Lee")]
