@@ -74,6 +74,27 @@ def run_available(df: DataFrame, checkpoint: str, mode: str = "append",
     w.start().awaitTermination()
 
 
+def start_stream(df: DataFrame, checkpoint: str, mode: str = "update", processing_time: str = "10 seconds",
+                 batch_fn: Callable[[DataFrame, int], None] | None = None, fmt: str = "console",
+                 path: str | None = None, name: str | None = None):
+    """Start a checkpointed query that runs a micro-batch every ``processing_time``; returns it.
+
+    ``mode`` is ``update`` (changed keys only), ``complete`` (all keys) or
+    ``append``. The caller stops it or waits on it.
+    """
+    w = (df.writeStream.outputMode(mode).option("checkpointLocation", checkpoint)
+           .trigger(processingTime=processing_time))
+    if name:
+        w = w.queryName(name)
+    if batch_fn is not None:
+        w = w.foreachBatch(batch_fn)
+    else:
+        w = w.format(fmt)
+        if path:
+            w = w.option("path", path)
+    return w.start()
+
+
 def batch_writer(path: str, fmt: str = "parquet") -> Callable[[DataFrame, int], None]:
     """A ``foreachBatch`` sink writing each batch to ``<path>/batch_id=<n>``, replacing a replayed batch."""
     def write(batch: DataFrame, batch_id: int) -> None:

@@ -121,3 +121,23 @@ def test_publish_rerun_adds_nothing(spark, tmp_path):
         S.publish(msgs, sink, ck)
     rows = sorted((r["partition_key"], json.loads(r["data"])["nome"]) for r in spark.read.json(sink).collect())
     assert rows == [("1", "Ana Silva"), ("2", "Bo Lee")]
+
+
+def test_start_stream_complete_mode_on_a_timer(spark, tmp_path):
+    src, ck = str(tmp_path / "in"), str(tmp_path / "ck")
+    first = _write(src, "1.json", [json.dumps({"k": "a", "v": 1}), json.dumps({"k": "a", "v": 2})], 1_000_000)
+    seen = []
+    q = S.start_stream(S.running_sum(S.stream_json(spark, src, first), "k", "v"), ck, "complete", "1 second",
+                       batch_fn=lambda df, bid: seen.append(sorted((r["k"], r["total"]) for r in df.collect())))
+    try:
+        q.processAllAvailable()
+    finally:
+        q.stop()
+    assert seen and seen[-1] == [("a", 3)]
+
+
+def test_write_sharded_file_count(spark, tmp_path):
+    import glob
+    from quarry.sinks.files import write_sharded
+    write_sharded(spark.range(100), str(tmp_path / "s"), 5)
+    assert len(glob.glob(str(tmp_path / "s" / "part-*"))) == 5
