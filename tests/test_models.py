@@ -173,3 +173,19 @@ def test_knn_matches_brute_force_with_far_queries(spark):
 def test_linear_model_summary_rows(spark, sf):
     rows = {r["name"]: r["value"] for r in MD.linear_model_summary(spark, sf).collect()}
     assert "coef:intercept" in rows and "param:regParam" in rows and rows["param:solver"] == "'normal'"
+
+
+def test_knn_dense_spot_matches_brute_force(spark):
+    rng = np.random.default_rng(11)
+    # Made-up points: a third packed into a tiny area, the rest spread out.
+    dense = rng.normal(scale=1e-4, size=(400, 2)); spread = rng.uniform(-10, 10, size=(800, 2))
+    pts = np.vstack([dense, spread]); lab = rng.normal(size=len(pts))
+    train = spark.createDataFrame([(i, float(a), float(b), float(v)) for i, ((a, b), v) in enumerate(zip(pts, lab))],
+                                  "id long, a double, b double, v double")
+    qs = np.vstack([rng.normal(scale=1e-4, size=(10, 2)), rng.uniform(-10, 10, size=(10, 2))])
+    q = spark.createDataFrame([(5000 + i, float(a), float(b)) for i, (a, b) in enumerate(qs)], "id long, a double, b double")
+    got = {r["id"]: r["prediction"] for r in knn_mean(train, q, ["a", "b"], "v", "id", k=5, max_per_cell=64).collect()}
+    for i, p in enumerate(qs):
+        d = ((pts - p) ** 2).sum(1)
+        order = np.lexsort((np.arange(len(pts)), d))[:5]
+        assert got[5000 + i] == pytest.approx(lab[order].mean(), abs=1e-12)
