@@ -14,7 +14,7 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
+from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StringType
 
 
 def q(name: str) -> Column:
@@ -112,20 +112,25 @@ def fit_modes(df: DataFrame, cols: list[str] | None = None) -> ModeImputerModel:
     pairs = []
     for i, c in enumerate(cols):
         dtype = df.schema[c].dataType
-        num = q(c).cast("double") if isinstance(dtype, NumericType) else F.lit(None).cast("double")
+        whole = isinstance(dtype, IntegralType)
+        lng = q(c).cast("long") if whole else F.lit(None).cast("long")
+        num = q(c).cast("double") if isinstance(dtype, NumericType) and not whole else F.lit(None).cast("double")
         txt = q(c) if isinstance(dtype, StringType) else F.lit(None).cast("string")
-        pairs.append(F.when(~is_missing(df, c), F.struct(F.lit(i).alias("i"), num.alias("num"), txt.alias("txt"))))
+        pairs.append(F.when(~is_missing(df, c), F.struct(F.lit(i).alias("i"), lng.alias("lng"), num.alias("num"),
+                                                         txt.alias("txt"))))
     stacked = df.select(F.explode(F.array(*pairs)).alias("p")).where(F.col("p").isNotNull()).select("p.*")
-    counts = stacked.groupBy("i", "num", "txt").agg(F.count(F.lit(1)).alias("n"))
-    best = counts.groupBy("i").agg(F.min(F.struct((-F.col("n")).alias("neg"), "num", "txt")).alias("b"))
+    counts = stacked.groupBy("i", "lng", "num", "txt").agg(F.count(F.lit(1)).alias("n"))
+    best = counts.groupBy("i").agg(F.min(F.struct((-F.col("n")).alias("neg"), "lng", "num", "txt")).alias("b"))
     modes = {}
-    for r in best.select("i", "b.num", "b.txt").collect():
+    for r in best.select("i", "b.lng", "b.num", "b.txt").collect():
         c = cols[r["i"]]
         dtype = df.schema[c].dataType
         if isinstance(dtype, StringType):
             modes[c] = r["txt"]
+        elif isinstance(dtype, IntegralType):
+            modes[c] = r["lng"]
         else:
-            modes[c] = int(r["num"]) if dtype.typeName() in ("long", "integer", "short", "byte") else r["num"]
+            modes[c] = r["num"]
     return ModeImputerModel({c: modes.get(c) for c in cols})
 
 

@@ -87,3 +87,9 @@ def test_drop_sparse_property_columns(spark, sf):
     report = {r["column_name"]: r["dropped"] for r in P.sparse_column_report(spark, sf).collect()}
     kept = P.drop_sparse_property_columns(spark, sf).columns
     assert set(kept) == {c for c, d in report.items() if not d}
+
+
+def test_modes_of_large_integers_are_exact(spark):
+    big = 2 ** 60
+    df = spark.createDataFrame([(big + 1,), (big + 1,), (big,), (None,)], "x long")
+    assert fit_modes(df).modes == {"x": big + 1}
