@@ -12,7 +12,7 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, IntegralType, NumericType, StringType
 
@@ -90,14 +90,14 @@ class ModeImputerModel:
                 out.append(q(c))
         return df.select(*out)
 
-    def save(self, path_local: str) -> None:
-        with open(path_local, "w") as fh:
-            json.dump(self.modes, fh)
+    def save(self, spark: SparkSession, path: str) -> None:
+        """Store the fill values as one JSON text line at ``path`` (any Hadoop file system)."""
+        spark.createDataFrame([(json.dumps(self.modes),)], "value string").coalesce(1) \
+            .write.mode("overwrite").text(path)
 
     @staticmethod
-    def load(path_local: str) -> "ModeImputerModel":
-        with open(path_local) as fh:
-            return ModeImputerModel(json.load(fh))
+    def load(spark: SparkSession, path: str) -> "ModeImputerModel":
+        return ModeImputerModel(json.loads(spark.read.text(path).first()[0]))
 
 
 def fit_modes(df: DataFrame, cols: list[str] | None = None) -> ModeImputerModel:

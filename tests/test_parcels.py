@@ -93,3 +93,13 @@ def test_modes_of_large_integers_are_exact(spark):
     big = 2 ** 60
     df = spark.createDataFrame([(big + 1,), (big + 1,), (big,), (None,)], "x long")
     assert fit_modes(df).modes == {"x": big + 1}
+
+
+def test_mode_model_round_trip(spark, tmp_path):
+    from quarry.operators.cleaning import ModeImputerModel
+    df = spark.createDataFrame([(1, "a"), (1, None), (None, "a")], "x long, s string")
+    model = fit_modes(df)
+    model.save(spark, str(tmp_path / "modes"))
+    again = ModeImputerModel.load(spark, str(tmp_path / "modes"))
+    assert again.modes == model.modes
+    assert again.transform(df).collect() == model.transform(df).collect()
