@@ -14,6 +14,7 @@ from quarry.operators.cleaning import (drop_sparse_columns, first_per_key, fit_m
                                       sparse_columns)
 from quarry.operators.profiling import (describe, density_grid, exact_quantiles, histogram, linear_trend,
                                         pairwise_correlation)
+from quarry.session import work_path
 from quarry.sources.tables import read_table
 
 # Features and label of the parcel model table.
@@ -92,10 +93,15 @@ SPARSE_COLUMN_REPORT_SQL = "\nUNION ALL\n".join(
     for c, t in _PROPERTY_COLUMNS)
 
 
-def property_mode_impute(spark: SparkSession, root: str) -> DataFrame:
-    """Missing parcel attributes, text included, filled with each column's mode."""
+def property_mode_impute(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Missing parcel attributes, text included, filled with each column's mode.
+
+    The fitted modes are stored at ``model_path`` (under the shared work
+    folder by default) so that scoring data is filled with the same values.
+    """
     props = read_table(spark, root, "properties")
     model = fit_modes(props, [c for c in props.columns if c != "parcelid"])
+    model.save(spark, model_path or work_path(spark, "parcel_modes"))
     return model.transform(props)
 
 
@@ -143,10 +149,15 @@ def encode_labels(model, df: DataFrame, col: str = "propertycountylandusecode")
     return indexed.withColumn(out, F.when(F.col(col).isNotNull() & (F.col(out) < n), F.col(out).cast("int")))
 
 
-def land_use_label_encode(spark: SparkSession, root: str) -> DataFrame:
-    """Land-use code text replaced by its 0-based rank among the sorted distinct codes."""
+def land_use_label_encode(spark: SparkSession, root: str, model_path: str | None = None) -> DataFrame:
+    """Land-use code text replaced by its 0-based rank among the sorted distinct codes.
+
+    The code list (a string indexer) is stored at ``model_path`` so that
+    scoring data gets the same labels; unseen codes map to null.
+    """
     props = read_table(spark, root, "properties").select("parcelid", "propertycountylandusecode")
     model = fit_land_use_codes(props)
+    model.write().overwrite().save(model_path or work_path(spark, "land_use_codes"))
     return encode_labels(model, props).select("parcelid", "propertycountylandusecode_labels")
 
 
