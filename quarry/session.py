@@ -50,20 +50,15 @@ def checkpoint_root(spark: SparkSession) -> str:
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
     Only a local master without that setting gets a private temporary folder.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        root = jdir.get() if jdir.isDefined() else None
-    if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError("set spark.checkpoint.dir to a folder shared by the cluster")
-        root = _LOCAL_FALLBACK.setdefault(master, tempfile.mkdtemp(prefix="quarry-"))
-        spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd"))
-    else:
-        jdir = spark.sparkContext._jsc.sc().getCheckpointDir()
-        if not jdir.isDefined():
-            spark.sparkContext.setCheckpointDir(root)
+        root = _LOCAL_FALLBACK.setdefault(sc.master, tempfile.mkdtemp(prefix="quarry-"))
+        sc.setCheckpointDir(os.path.join(root, "rdd"))
+    elif not sc.getCheckpointDir():
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
