@@ -23,6 +23,7 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.ml.features import right_size
 from quarry.session import checkpoint_root
 
 # Weight given to a round that fit the training rows exactly (beta = 0).
@@ -73,14 +74,18 @@ def fit_adaboost_r2(train: DataFrame, features: list[str], label: str, rounds: i
     spark = train.sparkSession
     checkpoint_root(spark)
     n = train.count()
-    data = (VectorAssembler(inputCols=features, outputCol="_fv").transform(train)
+    data = (VectorAssembler(inputCols=features, outputCol="_fv").transform(right_size(train, n))
             .select("_fv", F.col(label).cast("double").alias("_y"), F.lit(1.0 / max(n, 1)).alias("_w")))
     data = data.checkpoint()
     model = AdaBoostR2Model(features)
     learner = DecisionTreeRegressor(featuresCol="_fv", labelCol="_y", weightCol="_w", maxDepth=depth,
                                     maxBins=max_bins, seed=seed, predictionCol="_p")
+    stale = None
     for m in range(rounds):
         tree = learner.fit(data)
+        if stale is not None:
+            stale.unpersist()
+            stale = None
         pred = tree.transform(data).withColumn("_err", F.abs(F.col("_p") - F.col("_y")))
         s = pred.agg(F.max("_err").alias("mx"), F.sum(F.col("_w") * F.col("_err")).alias("we"),
                      F.sum("_w").alias("sw")).first()
@@ -95,6 +100,11 @@ def fit_adaboost_r2(train: DataFrame, features: list[str], label: str, rounds: i
         if e == 0:
             break
         loss = F.col("_err") / F.lit(mx)
+        previous = data
         data = pred.select("_fv", "_y", (F.col("_w") / F.lit(sw) * F.pow(F.lit(beta), F.lit(1.0) - loss)).alias("_w"))
         data = data.checkpoint() if (m + 1) % checkpoint_every == 0 else data.persist()
+        # The previous weights are released once the next fit has read the new ones.
+        stale = previous
+    if stale is not None:
+        stale.unpersist()
     return model
