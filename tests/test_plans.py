@@ -59,3 +59,17 @@ def test_sequential_id_after_a_shuffle_is_gap_free(spark):
     assert sorted(r["pos"] for r in out) == list(range(1, len(out) + 1))
     ordered = sorted(out, key=lambda r: r["pos"])
     assert [(r["n"], r["k"]) for r in ordered] == sorted(((r["n"], r["k"]) for r in out), key=lambda t: (-t[0], t[1]))
+
+
+def test_mart_status_filter_prunes_partitions(spark, sf, tmp_path):
+    from pyspark.sql import functions as F
+
+    from quarry.plans import mart
+    path = str(tmp_path / "mart")
+    mart.build_sales_mart(spark, sf, path)
+    gold = spark.read.schema(mart.MART_SCHEMA).parquet(path).where(F.col("status") == "Gold")
+    plan = _plan(gold.select("nome", "total"))
+    assert "PartitionFilters: [isnotnull(status" in plan
+    assert gold.count() == mart.sales_mart(*(spark.read.parquet(f"{sf}/{t}.parquet") for t in
+                                            ["receipts", "receipt_lines", "shoppers", "products", "employees"])) \
+        .where(F.col("status") == "Gold").count()
