@@ -13,11 +13,17 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, LongType
 
 
-@F.pandas_udf(LongType())
-def square_long(s: pd.Series) -> pd.Series:
-    """Square of a long; null in, null out."""
-    v = s.astype("Int64")
-    return v * v
+def _square_long_udf():
+    # Built inside a function so that Spark ships the body with the task
+    # instead of importing this module on each worker.
+    def square(s: pd.Series) -> pd.Series:
+        v = s.astype("Int64")
+        return v * v
+    return F.pandas_udf(square, LongType())
+
+
+# Square of a long, vectorised; null in, null out.
+square_long = _square_long_udf()
 
 
 def register_sql(spark: SparkSession, name: str, fn=square_long) -> None:

@@ -34,8 +34,11 @@ def sequential_id(df: DataFrame, order_cols: list[Column], name: str = "position
     """
     spark = df.sparkSession
     checkpoint_root(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (df.repartitionByRange(n, *order_cols)
+    # Without an explicit count the ranges follow spark.sql.shuffle.partitions
+    # and AQE may merge neighbouring ranges of a small input; merged ranges
+    # stay contiguous, and each is re-sorted below.
+    by_range = df.repartitionByRange(partitions, *order_cols) if partitions else df.repartitionByRange(*order_cols)
+    ranged = (by_range
                 .sortWithinPartitions(*order_cols)
                 .withColumn("_part", F.spark_partition_id())
                 .withColumn("_mono", F.monotonically_increasing_id())

@@ -56,9 +56,28 @@ def running_sum(stream: DataFrame, key: str, col: str, name: str = "total") -> D
     return stream.groupBy(key).agg(F.sum(col).alias(name))
 
 
+def _start(writer, spark: SparkSession, state_partitions: int | None):
+    """Start a query; ``state_partitions`` sets how many partitions its state has.
+
+    A stateful query fixes its state partitioning when it first starts (the
+    count is kept in its checkpoint), taken from ``spark.sql.shuffle.partitions``
+    at that moment; AQE does not resize it later.
+    """
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    before = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, before)
+
+
 def run_available(df: DataFrame, checkpoint: str, mode: str = "append",
                   batch_fn: Callable[[DataFrame, int], None] | None = None,
-                  fmt: str | None = None, path: str | None = None, options: dict | None = None) -> None:
+                  fmt: str | None = None, path: str | None = None, options: dict | None = None,
+                  state_partitions: int | None = None) -> None:
     """Process everything that has arrived, then stop (``availableNow``).
 
     Either ``batch_fn`` receives each micro-batch, or the rows go to a file
@@ -71,7 +90,7 @@ def run_available(df: DataFrame, checkpoint: str, mode: str = "append",
         w = w.foreachBatch(batch_fn)
     else:
         w = w.format(fmt).option("path", path)
-    w.start().awaitTermination()
+    _start(w, df.sparkSession, state_partitions).awaitTermination()
 
 
 def start_stream(df: DataFrame, checkpoint: str, mode: str = "update", processing_time: str = "10 seconds",
@@ -109,9 +128,11 @@ def latest_per_key(changes: DataFrame, keys: list[str], order: str = "batch_id")
     return best.select(*keys, "_r.*")
 
 
-def emit_running_sum(stream: DataFrame, key: str, col: str, changes: str, checkpoint: str) -> None:
+def emit_running_sum(stream: DataFrame, key: str, col: str, changes: str, checkpoint: str,
+                     state_partitions: int | None = None) -> None:
     """Keep a running total per key and write the changed keys of every trigger to ``changes``."""
-    run_available(running_sum(stream, key, col), checkpoint, "update", batch_writer(changes))
+    run_available(running_sum(stream, key, col), checkpoint, "update", batch_writer(changes),
+                  state_partitions=state_partitions)
 
 
 def emit_batch_word_counts(lines: DataFrame, changes: str, checkpoint: str, key: Column,
@@ -193,7 +214,7 @@ def select_shards(records: DataFrame, shards: list[str] | None = None, start_aft
 
 def decode_record_log(records: DataFrame, good: str, quarantine: str, checkpoint: str,
                       key: str = "sequence_number", arrival: str = "arrival_ts",
-                      redelivery_window: str = "2 hours") -> None:
+                      redelivery_window: str = "2 hours", state_partitions: int | None = None) -> None:
     """Decode a record log once per record and split good readings from bad payloads.
 
     Redeliveries (same ``key``) are dropped within a watermark on the
@@ -215,7 +236,7 @@ def decode_record_log(records: DataFrame, good: str, quarantine: str, checkpoint
               .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
         batch.unpersist()
 
-    run_available(decoded, checkpoint, "append", write)
+    run_available(decoded, checkpoint, "append", write, state_partitions=state_partitions)
 
 
 def telemetry_records(feeds: dict[str, tuple[str, DataFrame]]) -> DataFrame:
