@@ -55,22 +55,25 @@ def _repeat_words(df: DataFrame) -> DataFrame:
     # A window adds three words, less those that the next repeated window covers too.
     added = F.zip_with("_rep", F.slice("_rep", 2, F.greatest(F.size("_rep"), F.lit(1))),
                        lambda a, b: F.least(F.lit(3), F.coalesce(b - a, F.lit(3))))
-    return df.withColumn("n_repeat_words", F.aggregate(added, F.lit(0).cast("long"), lambda s, x: s + x))
+    # Adding a zero that Spark holds for changeable keeps filters on a measurement above this
+    # step. Moved below it, they would sort the windows anew for every window.
+    zero = F.least(F.spark_partition_id(), F.lit(0))
+    return df.withColumn("n_repeat_words", F.aggregate(added, F.lit(0).cast("long"), lambda s, x: s + x) + zero)
 
 
-def rule_ledger(docs: DataFrame) -> DataFrame:
-    """Per document: its measurements and ``failed``, the bits of the rules it fails.
+def rule_ledger(docs: DataFrame, key: str = "doc_id") -> DataFrame:
+    """Per document: ``key``, its measurements and ``failed``, the bits of the rules it fails.
 
-    ``docs`` needs ``doc_id`` and ``text``; other columns are ignored. A null or
+    ``docs`` needs ``key`` and ``text``; other columns are ignored. A null or
     empty text measures zero everywhere and fails ``few_words``. Repeated rows
     give one result each."""
     text = F.coalesce(F.col("text"), F.lit(""))
     lines = F.filter(F.split(text, "\n"), lambda x: x.rlike(r"[^\x20\x09-\x0D]"))
-    df = docs.select("doc_id", text.alias("_t"), words(F.col("text")).alias("_w"), lines.alias("_l"))
+    df = docs.select(key, text.alias("_t"), words(F.col("text")).alias("_w"), lines.alias("_l"))
     df = _repeat_words(df)
     letters = lambda pattern: F.length(F.regexp_replace("_t", pattern, "")).cast("long")
     df = df.select(
-        "doc_id", F.size("_w").cast("long").alias("n_words"), letters(WHITE).alias("word_chars"),
+        key, F.size("_w").cast("long").alias("n_words"), letters(WHITE).alias("word_chars"),
         letters(r"[^#*$%&|<>]+").alias("n_symbols"),
         F.size("_l").cast("long").alias("n_lines"),
         (F.size("_l") - F.size(F.array_distinct("_l"))).cast("long").alias("n_dup_lines"),
@@ -84,6 +87,12 @@ def keeps(policy: str) -> Column:
     return F.col("failed").bitwiseAND(F.lit(policy_mask(policy))) == 0
 
 
+def accepted(docs: DataFrame, policy: str) -> DataFrame:
+    """The documents that pass the policy, with all their columns."""
+    rows = docs.select(F.struct("*").alias("_row"), "text")
+    return rule_ledger(rows, key="_row").where(keeps(policy)).select("_row.*")
+
+
 def ablation(ledger: DataFrame, policy: str) -> DataFrame:
     """What each rule of a policy costs: documents it fails, and those only it rejects.
 
