@@ -9,6 +9,7 @@ window whose interval shrinks to one occurrence is given up at once.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -102,16 +103,18 @@ def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             out = []
-            for found, runs in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
-                lost = covered(runs, length, len(found))
-                kept = [w for w, gone_ in zip(found, lost.tolist()) if not gone_] if runs else found
-                out.append((len(found), len(found) - len(kept), " ".join(kept)))
+            for text, runs in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist()):
+                found = kept = text.split()  # bytes are split at the same white space as words()
+                if runs:
+                    kept = list(compress(found, (~covered(runs, length, len(found))).tolist()))
+                out.append((len(found), len(found) - len(kept), b" ".join(kept)))
             columns = list(zip(*out)) or [()] * 3
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), *(pa.array(c, pa.int64()) for c in columns[:2]), pa.array(columns[2], pa.string())],
-                ["doc_id", "n_words", "n_removed", "kept"])
+                [batch.column(0), *(pa.array(c, pa.int64()) for c in columns[:2]),
+                 pa.array(columns[2], pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
-    return (texts.join(gone, "doc_id", "left").select("doc_id", words(F.col("text")).alias("words"), "runs")
+    return (texts.join(gone, "doc_id", "left")
+            .select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text"), "runs")
             .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string"))
 
 
