@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.llm.texts import staged
@@ -43,15 +43,23 @@ def components(edges: DataFrame) -> DataFrame:
 
 
 def linked_groups(members: DataFrame, payload: Callable[[DataFrame], DataFrame],
-                  similar: Callable[[DataFrame], DataFrame]) -> DataFrame:
+                  similar: Callable[[DataFrame], DataFrame],
+                  close: Callable[[Column, Column], Column] | None = None) -> DataFrame:
     """``node`` and ``group`` of every item that is similar to another one.
 
     ``members``: ``bucket`` and ``node`` (both long). ``payload`` gets the nodes
     that share a bucket and returns ``node`` with the ``item`` to compare.
     ``similar`` gets candidate pairs ``a``, ``b`` with ``item_a`` and ``item_b``
-    and returns ``a`` and ``b`` of those that are similar."""
-    leads = members.groupBy("bucket").agg(F.min("node").alias("lead"), F.max("node").alias("last")).where("lead != last")
-    crowded = staged(members.join(leads.select("bucket", "lead"), "bucket").distinct(), "crowded")
+    and returns ``a`` and ``b`` of those that are similar. With ``close``,
+    ``members`` also has a ``mark``; a bucket of only two items counts if their
+    marks are close, which spares fetching items that met by chance."""
+    item = F.struct("node", "mark") if close else F.struct("node")
+    leads = (members.groupBy("bucket").agg(F.min(item).alias("low"), F.max(item).alias("high"), F.count("*").alias("n"))
+             .where("low.node != high.node"))
+    if close:
+        leads = leads.where((F.col("n") > 2) | close(F.col("low.mark"), F.col("high.mark")))
+    leads = leads.select("bucket", F.col("low.node").alias("lead"))
+    crowded = staged(members.select("bucket", "node").join(leads, "bucket").distinct(), "crowded")
     items = staged(payload(crowded.select("node").distinct()), "items")
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
