@@ -16,14 +16,14 @@ from pyspark.sql import functions as F
 from quarry.llm.texts import WHITE, words
 from quarry.sources.tables import read_table
 
-#: Failed when true; the position in this list is the rule's bit.
-RULES: dict[str, Column] = {
-    "few_words": F.expr("n_words < 50"),
-    "repeated_windows": F.expr("100 * n_repeat_words > 50 * n_words"),
-    "many_symbols": F.expr("10 * n_symbols > n_words"),
-    "repeated_lines": F.expr("100 * n_dup_lines > 50 * n_lines"),
-    "word_length": F.expr("word_chars < 2 * n_words OR word_chars > 15 * n_words"),
-    "shouting": F.expr("2 * n_upper > word_chars"),
+#: SQL conditions, failed when true; the position in this list is the rule's bit.
+RULES: dict[str, str] = {
+    "few_words": "n_words < 50",
+    "repeated_windows": "100 * n_repeat_words > 50 * n_words",
+    "many_symbols": "10 * n_symbols > n_words",
+    "repeated_lines": "100 * n_dup_lines > 50 * n_lines",
+    "word_length": "word_chars < 2 * n_words OR word_chars > 15 * n_words",
+    "shouting": "2 * n_upper > word_chars",
 }
 BASE = ("few_words", "repeated_windows")
 #: Rules that reject a document, by policy version.
@@ -78,7 +78,7 @@ def rule_ledger(docs: DataFrame, key: str = "doc_id") -> DataFrame:
         F.size("_l").cast("long").alias("n_lines"),
         (F.size("_l") - F.size(F.array_distinct("_l"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words", letters(r"[^\p{Lu}]+").alias("n_upper"))
-    bits = [F.when(rule, F.lit(1 << k)).otherwise(F.lit(0)) for k, rule in enumerate(RULES.values())]
+    bits = [F.when(F.expr(rule), F.lit(1 << k)).otherwise(F.lit(0)) for k, rule in enumerate(RULES.values())]
     return df.withColumn("failed", reduce(lambda a, b: a.bitwiseOR(b), bits))
 
 
