@@ -213,30 +213,39 @@ def select_shards(records: DataFrame, shards: list[str] | None = None, start_aft
 
 
 def decode_record_log(records: DataFrame, good: str, quarantine: str, checkpoint: str,
-                      key: str = "sequence_number", arrival: str = "arrival_ts",
-                      redelivery_window: str = "2 hours", state_partitions: int | None = None) -> None:
+                      key: str = "sequence_number", arrival: str = "arrival_ts", range_digits: int = 6) -> None:
     """Decode a record log once per record and split good readings from bad payloads.
 
-    Redeliveries (same ``key``) are dropped within a watermark on the
-    arrival time, which bounds the dedup state; copies carry the same arrival
-    time, so they fall in the same window. Good rows go to ``good``; records
-    whose payload does not decode go, with their raw bytes, to ``quarantine``.
+    Redelivered records (same ``key``) are dropped however late they come, and a
+    late record that is new is kept: each batch is compared with the keys stored
+    so far. Both outputs are partitioned by ``key_range``, the key without its
+    last ``range_digits`` digits, so a batch reads only the ranges it touches.
+    Good rows go to ``good``; records whose payload does not decode go, with
+    their raw bytes, to ``quarantine``. A replayed batch replaces its own output.
     """
-    deduped = (records.withColumn("_arrival", F.col(arrival).cast("timestamp"))
-                      .withWatermark("_arrival", redelivery_window).dropDuplicatesWithinWatermark([key])
-                      .drop("_arrival"))
-    decoded = decode_payloads(deduped)
+    spark = records.sparkSession
+    key_range = F.expr(f"concat('r', substring({key}, 1, greatest(length({key}) - {range_digits}, 0)))")
+    stored = f"{key} string, batch_id long, key_range string"
+    for path in (good, quarantine):
+        # An empty first folder, so that the first batch has something to read.
+        spark.createDataFrame([], f"{key} string").write.mode("ignore").parquet(f"{path}/batch_id=-1/key_range=r")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        (batch.where("valid").select(key, "shard_id", "partition_key", arrival, "idtemp", "type", "reading",
-                                     "event_ts", "in_range")
-              .write.mode("overwrite").parquet(f"{good}/batch_id={batch_id}"))
-        (batch.where(~F.col("valid")).select(key, "shard_id", "partition_key", arrival, "data")
-              .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}"))
+        batch = batch.dropDuplicates([key]).withColumn("key_range", key_range).persist()
+        session = batch.sparkSession
+        seen = session.read.schema(stored).parquet(good).unionByName(session.read.schema(stored).parquet(quarantine))
+        seen = (seen.where(F.col("batch_id") != batch_id)
+                .join(batch.select("key_range").distinct(), "key_range", "left_semi").select(key))
+        fresh = decode_payloads(batch.join(seen, key, "left_anti")).persist()
+        (fresh.where("valid").select(key, "shard_id", "partition_key", arrival, "idtemp", "type", "reading",
+                                     "event_ts", "in_range", "key_range")
+              .write.mode("overwrite").partitionBy("key_range").parquet(f"{good}/batch_id={batch_id}"))
+        (fresh.where(~F.col("valid")).select(key, "shard_id", "partition_key", arrival, "data", "key_range")
+              .write.mode("overwrite").partitionBy("key_range").parquet(f"{quarantine}/batch_id={batch_id}"))
+        fresh.unpersist()
         batch.unpersist()
 
-    run_available(decoded, checkpoint, "append", write, state_partitions=state_partitions)
+    run_available(records, checkpoint, "append", write)
 
 
 def telemetry_records(feeds: dict[str, tuple[str, DataFrame]]) -> DataFrame:
@@ -272,12 +281,24 @@ def ingest_folder(spark: SparkSession, src: str, dst: str, checkpoint: str, sche
                   fmt: str = "json", archive: str | None = None, options: dict | None = None) -> None:
     """Load each file that has landed in ``src`` exactly once into the Parquet dataset ``dst``.
 
-    With ``archive``, loaded files are moved there (Spark retires the files of
-    a batch once the next batch starts, so the newest batch's files wait for
-    the next run).
+    With ``archive``, every loaded file is moved there once the run has
+    committed. Files that an interrupted run left behind are moved by the next
+    one; a file that lands during a run waits for the next.
     """
-    opts = dict(options or {})
-    if archive:
-        opts.update({"cleanSource": "archive", "sourceArchiveDir": archive})
-    stream = stream_files(spark, fmt, src, schema, None, opts)
+    landed = _files(spark, src) if archive else []
+    stream = stream_files(spark, fmt, src, schema, None, options)
     run_available(stream, checkpoint, "append", fmt="parquet", path=dst)
+    # All that had landed before the run is loaded now.
+    if landed:
+        path = spark._jvm.org.apache.hadoop.fs.Path
+        fs = path(src).getFileSystem(spark._jsc.hadoopConfiguration())
+        fs.mkdirs(path(archive))
+        for file in landed:
+            fs.rename(file, path(path(archive), file.getName()))
+
+
+def _files(spark: SparkSession, folder: str) -> list:
+    """Paths of the files directly in a folder that file streams read (names without a leading dot or underscore)."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    found = path.getFileSystem(spark._jsc.hadoopConfiguration()).listStatus(path)
+    return [f.getPath() for f in found if f.isFile() and f.getPath().getName()[0] not in "._"]

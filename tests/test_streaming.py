@@ -50,11 +50,13 @@ def test_ingest_twice_loads_each_file_once(spark, tmp_path):
     st = StructType.fromDDL(schema)
     _write(src, "1.json", [json.dumps({"k": "a", "v": 1}), json.dumps({"k": "a", "v": 1})], 1_000_000)
     S.ingest_folder(spark, src, dst, ck, st, archive=arc)
+    assert not [f for f in os.listdir(src) if f.endswith(".json")] and "1.json" in os.listdir(arc)
     _write(src, "2.json", [json.dumps({"k": "b", "v": 2})], 1_000_100)
     S.ingest_folder(spark, src, dst, ck, st, archive=arc)
     S.ingest_folder(spark, src, dst, ck, st, archive=arc)
     got = sorted((r["k"], r["v"]) for r in spark.read.parquet(dst).collect())
     assert got == [("a", 1), ("a", 1), ("b", 2)]
+    assert not [f for f in os.listdir(src) if f.endswith(".json")]
 
 
 def test_decode_payloads_flags(spark):
@@ -141,3 +143,20 @@ def test_write_sharded_file_count(spark, tmp_path):
     from quarry.sinks.files import write_sharded
     write_sharded(spark.range(100), str(tmp_path / "s"), 5)
     assert len(glob.glob(str(tmp_path / "s" / "part-*"))) == 5
+
+
+def test_late_records_are_kept_and_late_copies_dropped(spark, tmp_path):
+    # Made-up sensor payloads.
+    import datetime as dt
+    def record(number, hour):
+        data = f'{{"idtemp": "{number}", "data": "21", "type": "temperature", "timestamp": "2024-03-01 00:00:00"}}'
+        return f"{number:012d}", "s1", "01", dt.datetime(2024, 3, 1, hour), bytearray(data.encode())
+    schema = "sequence_number string, shard_id string, partition_key string, arrival_ts timestamp, data binary"
+    src, good, bad, ck = (str(tmp_path / x) for x in ("in", "good", "bad", "ck"))
+    broken = (*record(9, 1)[:4], bytearray(b"{"))
+    for rows in ([record(1, 1), record(1, 1), record(2, 9), broken], [record(3, 2), record(1, 1), broken]):
+        spark.createDataFrame(rows, schema).write.mode("append").parquet(src)
+        stream = S.stream_files(spark, "parquet", src, spark.read.parquet(src).schema)
+        S.decode_record_log(stream, good, bad, ck)
+    assert sorted(r.sequence_number[-1] for r in spark.read.parquet(good).collect()) == ["1", "2", "3"]
+    assert [r.sequence_number[-1] for r in spark.read.parquet(bad).collect()] == ["9"]
