@@ -127,13 +127,23 @@ def test_flatten_responses_and_run_partitions(spark, tmp_path):
     day1 = flatten_responses(bodies, "body", item, "2024-01-01")
     assert sorted((r["id"], r["v"]) for r in day1.collect()) == [(1, 1.5), (2, None)]
     target = str(tmp_path / "runs")
-    publish_run(day1, target)
-    publish_run(flatten_responses(bodies, "body", item, "2024-01-02"), target)
-    again = publish_run(day1, target)
+    publish_run(day1, target, "2024-01-01")
+    publish_run(flatten_responses(bodies, "body", item, "2024-01-02"), target, "2024-01-02")
+    again = publish_run(day1, target, "2024-01-01")
     assert again.count() == 2 and spark.read.parquet(target).count() == 4
+    assert publish_run(day1.limit(0), target, "2024-01-01").count() == 0
+    assert spark.read.parquet(target).count() == 2
 
 
 def test_storage_size_rounds_half_up(spark):
     listing = spark.createDataFrame([(1024 ** 3 // 2000 + 1,), (0,)], StructType([StructField("length", LongType())]))
     row = storage_size(listing).first()
     assert row["n_files"] == 2 and row["total_gib"] == 0.001
+
+
+def test_list_files_with_odd_names(spark, tmp_path):
+    from quarry.sources.files import list_files
+    sizes = {"a b.jpg": 5, "c+d.jpg": 3, "e%20f.jpg": 1, "g%h.jpg": 0, "é.jpg": 2}
+    for name, size in sizes.items():
+        (tmp_path / name).write_bytes(b"x" * size)
+    assert {r.name: r.length for r in list_files(spark, str(tmp_path)).collect()} == sizes
