@@ -1,4 +1,4 @@
-"""AdaBoost.R2 (Drucker, 1997) over MLlib regression trees.
+"""AdaBoost.R2 (Drucker, 1997) and squared-loss gradient boosting over MLlib regression trees.
 
 MLlib has no AdaBoost, so each round fits a ``DecisionTreeRegressor`` with a
 weight column. Per round, one aggregate over the predictions gives the
@@ -23,7 +23,7 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.ml.features import right_size
+from quarry.ml.features import spread
 from quarry.session import checkpoint_root
 
 # Weight given to a round that fit the training rows exactly (beta = 0).
@@ -47,11 +47,12 @@ class AdaBoostR2Model:
             scored = tree.copy().setFeaturesCol("_fv").setPredictionCol(f"_p{t}").transform(scored)
         pairs = F.array(*[F.struct(F.col(f"_p{t}").alias("p"), F.lit(w).alias("w"))
                           for t, w in enumerate(self.weights())])
-        median = F.expr("""
-            element_at(filter(
-              transform(array_sort(_pairs), (x, i) -> named_struct(
-                'p', x.p, 'cum', aggregate(slice(array_sort(_pairs), 1, i + 1), 0D, (acc, y) -> acc + y.w))),
-              z -> z.cum >= 0.5 * aggregate(_pairs, 0D, (acc, y) -> acc + y.w)), 1).p""")
+        half = sum(self.weights()) / 2
+        # One pass over the sorted predictions; the first to reach half the weight stays.
+        start = F.struct(F.lit(0.0).alias("w"), F.lit(None).cast("double").alias("p"))
+        median = F.aggregate(F.array_sort("_pairs"), start, lambda s, x: F.struct(
+            (s["w"] + x["w"]).alias("w"),
+            F.when(s["p"].isNull() & (s["w"] + x["w"] >= half), x["p"]).otherwise(s["p"]).alias("p")), lambda s: s["p"])
         out = scored.withColumn("_pairs", pairs).withColumn(prediction, median)
         return out.drop("_fv", "_pairs", *[f"_p{t}" for t in range(len(self.trees))])
 
@@ -68,13 +69,65 @@ class AdaBoostR2Model:
         return AdaBoostR2Model(meta["features"], trees, meta["betas"], meta["losses"])
 
 
+@dataclass
+class BoostedTrees:
+    """Squared-loss boosting: a start value plus ``rate`` times each tree's prediction."""
+
+    features: list[str]
+    start: float
+    rate: float
+    trees: list = field(default_factory=list)
+    train_mse: list[float] = field(default_factory=list)
+
+    def transform(self, df: DataFrame, prediction: str = "prediction") -> DataFrame:
+        scored = VectorAssembler(inputCols=self.features, outputCol="_fv").transform(df)
+        for t, tree in enumerate(self.trees):
+            scored = tree.copy().setFeaturesCol("_fv").setPredictionCol(f"_p{t}").transform(scored)
+        total = F.aggregate(F.array(*[F.col(f"_p{t}") for t in range(len(self.trees))]), F.lit(0.0), lambda s, x: s + x)
+        return (scored.withColumn(prediction, F.lit(self.start) + F.lit(self.rate) * total)
+                .drop("_fv", *[f"_p{t}" for t in range(len(self.trees))]))
+
+    def save(self, spark: SparkSession, path: str) -> None:
+        for t, tree in enumerate(self.trees):
+            tree.write().overwrite().save(f"{path}/tree_{t}")
+        meta = json.dumps({"features": self.features, "start": self.start, "rate": self.rate, "train_mse": self.train_mse})
+        spark.createDataFrame([(meta,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/meta")
+
+    @staticmethod
+    def load(spark: SparkSession, path: str) -> "BoostedTrees":
+        meta = json.loads(spark.read.text(f"{path}/meta").first()[0])
+        trees = [DecisionTreeRegressionModel.load(f"{path}/tree_{t}") for t in range(len(meta["train_mse"]))]
+        return BoostedTrees(meta["features"], meta["start"], meta["rate"], trees, meta["train_mse"])
+
+
+def fit_boosted_trees(train: DataFrame, features: list[str], label: str, rounds: int = 100, depth: int = 3,
+                      rate: float = 0.1, max_bins: int = 32, seed: int = 7, checkpoint_every: int = 10) -> BoostedTrees:
+    """Start from the label's mean; each round fits a tree to what is left and takes ``rate`` of it."""
+    checkpoint_root(train.sparkSession)
+    start = float(train.agg(F.avg(label)).first()[0])
+    data = (VectorAssembler(inputCols=features, outputCol="_fv").transform(spread(train))
+            .select("_fv", (F.col(label).cast("double") - start).alias("_rest")).checkpoint())
+    model = BoostedTrees(features, start, rate)
+    learner = DecisionTreeRegressor(featuresCol="_fv", labelCol="_rest", maxDepth=depth, maxBins=max_bins, seed=seed,
+                                    predictionCol="_p")
+    for m in range(1, rounds + 1):
+        tree = learner.fit(data)
+        rest = tree.transform(data).select("_fv", (F.col("_rest") - rate * F.col("_p")).alias("_rest"))
+        previous, data = data, rest.checkpoint() if m % checkpoint_every == 0 else rest.persist()
+        model.trees.append(tree)
+        model.train_mse.append(float(data.agg(F.avg(F.col("_rest") * F.col("_rest"))).first()[0]))
+        previous.unpersist()
+    data.unpersist()
+    return model
+
+
 def fit_adaboost_r2(train: DataFrame, features: list[str], label: str, rounds: int = 50, depth: int = 3,
                     max_bins: int = 32, seed: int = 7, checkpoint_every: int = 5) -> AdaBoostR2Model:
     """Fit up to ``rounds`` weighted trees; stop before a round with ``e >= 0.5`` and after ``e = 0``."""
     spark = train.sparkSession
     checkpoint_root(spark)
     n = train.count()
-    data = (VectorAssembler(inputCols=features, outputCol="_fv").transform(right_size(train, n))
+    data = (VectorAssembler(inputCols=features, outputCol="_fv").transform(spread(train))
             .select("_fv", F.col(label).cast("double").alias("_y"), F.lit(1.0 / max(n, 1)).alias("_w")))
     data = data.checkpoint()
     model = AdaBoostR2Model(features)

@@ -15,9 +15,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.ml import trees as T
-from quarry.ml.boosting import AdaBoostR2Model, fit_adaboost_r2
+from quarry.ml.boosting import AdaBoostR2Model, BoostedTrees, fit_adaboost_r2, fit_boosted_trees
 from quarry.ml.evaluation import regression_metrics
-from quarry.ml.features import contiguous_folds, fit_unit_variance, fit_zscore, hash_split, right_size, stage_split
+from quarry.ml.features import contiguous_folds, fit_unit_variance, fit_zscore, hash_split, spread, stage_split
 from quarry.ml.knn import knn_mean
 from quarry.ml.linear import coefficients, cross_validated_r2, fit_least_squares, model_summary
 from quarry.operators.profiling import describe
@@ -123,7 +123,7 @@ def cross_validate_linear(spark: SparkSession, root: str, folds: int = 10) -> Da
 
 def decision_tree_fit(spark: SparkSession, root: str) -> DataFrame:
     """One regression tree grown to the depth cap: its depth, leaves and training MSE."""
-    m = right_size(model_table(spark, root)).persist()
+    m = spread(model_table(spark, root)).persist()
     model = T.decision_tree(MODEL_FEATURES, LABEL).fit(m)
     depth, leaves = T.tree_size(model)
     mse = regression_metrics(model.transform(m), LABEL, "prediction").first()["mse"]
@@ -133,7 +133,7 @@ def decision_tree_fit(spark: SparkSession, root: str) -> DataFrame:
 
 def random_forest_fit(spark: SparkSession, root: str, trees: int = 100, depth: int = 10) -> DataFrame:
     """A forest on the training split, scored on the test split against the training-mean predictor."""
-    split = right_size(_split_model_table(spark, root, 0.25)).persist()
+    split = spread(_split_model_table(spark, root, 0.25)).persist()
     train, test = split.where("split = 'train'"), split.where("split = 'test'")
     model = T.random_forest(MODEL_FEATURES, LABEL, trees, depth).fit(train)
     mae = regression_metrics(model.transform(test), LABEL, "prediction").first()["mae"]
@@ -145,11 +145,8 @@ def random_forest_fit(spark: SparkSession, root: str, trees: int = 100, depth: i
 
 def gradient_boosting_fit(spark: SparkSession, root: str, rounds: int = 100) -> DataFrame:
     """Training MSE after each of the boosting rounds (depth-3 trees, rate 0.1)."""
-    m = right_size(model_table(spark, root)).persist()
-    model = T.gradient_boosting(MODEL_FEATURES, LABEL, rounds).fit(m)
-    mse = T.boosting_train_mse(model, m)
-    m.unpersist()
-    return spark.createDataFrame([(i + 1, v) for i, v in enumerate(mse)], "round int, train_mse double")
+    model = fit_boosted_trees(model_table(spark, root), MODEL_FEATURES, LABEL, rounds)
+    return spark.createDataFrame([(i + 1, v) for i, v in enumerate(model.train_mse)], "round int, train_mse double")
 
 
 def adaboost_r2_fit(spark: SparkSession, root: str, rounds: int = 50, path: str | None = None) -> DataFrame:
@@ -198,7 +195,7 @@ def _fit_named(name: str, train: DataFrame, features: list[str]):
     if name == "adaboost":
         return fit_adaboost_r2(train, features, LABEL, rounds=50, depth=3)
     if name == "gradient_boosting":
-        return T.gradient_boosting(features, LABEL, 100, 3, 0.1).fit(train)
+        return fit_boosted_trees(train, features, LABEL, 100, 3, 0.1)
     if name == "decision_tree":
         return T.decision_tree(features, LABEL).fit(train)
     if name == "random_forest":
@@ -207,7 +204,7 @@ def _fit_named(name: str, train: DataFrame, features: list[str]):
 
 
 def _save_model(spark: SparkSession, model, path: str) -> None:
-    if isinstance(model, AdaBoostR2Model):
+    if isinstance(model, (AdaBoostR2Model, BoostedTrees)):
         model.save(spark, path)
     else:
         model.write().overwrite().save(path)
@@ -216,7 +213,7 @@ def _save_model(spark: SparkSession, model, path: str) -> None:
 def holdout_tournament(spark: SparkSession, table: DataFrame, path: str, test_share: float = 0.25,
                        parallelism: int = 3) -> DataFrame:
     """Rank the five regressors by test MAE, refit the winner on all rows and save it with its scaler."""
-    staged = right_size(stage_split(hash_split(table, "parcelid", test_share, 100), f"{path}/staged")).persist()
+    staged = spread(stage_split(hash_split(table, "parcelid", test_share, 100), f"{path}/staged")).persist()
     train_raw, test_raw = staged.where("split = 'train'"), staged.where("split = 'test'")
     scaler = fit_zscore(train_raw, MODEL_FEATURES)
     train, test = scaler.transform(train_raw).persist(), scaler.transform(test_raw).persist()
@@ -281,7 +278,7 @@ def _fold_r2(pred: DataFrame, group: str = "g") -> dict:
 
 def cv_tournament(spark: SparkSession, table: DataFrame, folds: int = 10, parallelism: int = 4) -> DataFrame:
     """Rank least squares, a forest and 5-NN by mean R² over contiguous folds (scaler fitted per fold)."""
-    m = right_size(contiguous_folds(table, "parcelid", folds)).persist()
+    m = spread(contiguous_folds(table, "parcelid", folds)).persist()
     results = {"linear_regression": cross_validated_r2(m, MODEL_FEATURES, LABEL, "fold")}
 
     train_rep, queries = _fold_scaled(m, folds)
@@ -316,7 +313,7 @@ def cv_model_tournament(spark: SparkSession, root: str) -> DataFrame:
 def regression_report(spark: SparkSession, root: str, test_share: float = 0.3, path: str | None = None) -> DataFrame:
     """Profile the model table, fit a forest on a 70/30 split, save it, and report test metrics."""
     target = path or work_path(spark, "regression_report")
-    split = right_size(_split_model_table(spark, root, test_share)).persist()
+    split = spread(_split_model_table(spark, root, test_share)).persist()
     cols = MODEL_FEATURES + [LABEL]
     quart = split.agg(*[F.percentile_approx(c, [0.25, 0.5, 0.75], 10000).alias(c) for c in cols])
     q = quart.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c)[0].alias("q1"),

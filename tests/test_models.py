@@ -189,3 +189,14 @@ def test_knn_dense_spot_matches_brute_force(spark):
         d = ((pts - p) ** 2).sum(1)
         order = np.lexsort((np.arange(len(pts)), d))[:5]
         assert got[5000 + i] == pytest.approx(lab[order].mean(), abs=1e-12)
+
+
+def test_boosting_starts_from_the_mean_and_takes_a_tenth_of_each_tree(spark):
+    from quarry.ml.boosting import fit_boosted_trees
+    # One split explains the label whole, so each round leaves nine tenths of the error.
+    df = spark.createDataFrame([(float(k % 2), 4.0 * (k % 2) + 1) for k in range(40)], "x double, y double")
+    model = fit_boosted_trees(df, ["x"], "y", rounds=3)
+    assert model.start == 3.0
+    assert [round(v, 9) for v in model.train_mse] == [round(4 * 0.81 ** k, 9) for k in (1, 2, 3)]
+    got = {r.x: round(r.prediction, 9) for r in model.transform(df).collect()}
+    assert got == {0.0: round(3 - 2 * (1 - 0.729), 9), 1.0: round(3 + 2 * (1 - 0.729), 9)}
