@@ -226,9 +226,12 @@ def decode_record_log(records: DataFrame, good: str, quarantine: str, checkpoint
     spark = records.sparkSession
     key_range = F.expr(f"concat('r', substring({key}, 1, greatest(length({key}) - {range_digits}, 0)))")
     stored = f"{key} string, batch_id long, key_range string"
-    for path in (good, quarantine):
+    source = [key, "shard_id", "partition_key", arrival]
+    outputs = {good: [*source, "idtemp", "type", "reading", "event_ts", "in_range"], quarantine: [*source, "data"]}
+    for path, columns in outputs.items():
         # An empty first folder, so that the first batch has something to read.
-        spark.createDataFrame([], f"{key} string").write.mode("ignore").parquet(f"{path}/batch_id=-1/key_range=r")
+        empty = spark.createDataFrame([], decode_payloads(records).select(*columns).schema)
+        empty.write.mode("ignore").parquet(f"{path}/batch_id=-1/key_range=r")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.dropDuplicates([key]).withColumn("key_range", key_range).persist()
@@ -237,10 +240,9 @@ def decode_record_log(records: DataFrame, good: str, quarantine: str, checkpoint
         seen = (seen.where(F.col("batch_id") != batch_id)
                 .join(batch.select("key_range").distinct(), "key_range", "left_semi").select(key))
         fresh = decode_payloads(batch.join(seen, key, "left_anti")).persist()
-        (fresh.where("valid").select(key, "shard_id", "partition_key", arrival, "idtemp", "type", "reading",
-                                     "event_ts", "in_range", "key_range")
+        (fresh.where("valid").select(*outputs[good], "key_range")
               .write.mode("overwrite").partitionBy("key_range").parquet(f"{good}/batch_id={batch_id}"))
-        (fresh.where(~F.col("valid")).select(key, "shard_id", "partition_key", arrival, "data", "key_range")
+        (fresh.where(~F.col("valid")).select(*outputs[quarantine], "key_range")
               .write.mode("overwrite").partitionBy("key_range").parquet(f"{quarantine}/batch_id={batch_id}"))
         fresh.unpersist()
         batch.unpersist()
