@@ -44,7 +44,8 @@ def components(edges: DataFrame) -> DataFrame:
 
 def linked_groups(members: DataFrame, payload: Callable[[DataFrame], DataFrame],
                   similar: Callable[[DataFrame], DataFrame],
-                  close: Callable[[Column, Column], Column] | None = None) -> DataFrame:
+                  close: Callable[[Column, Column], Column] | None = None,
+                  known: DataFrame | None = None) -> DataFrame:
     """``node`` and ``group`` of every item that is similar to another one.
 
     ``members``: ``bucket`` and ``node`` (both long). ``payload`` gets the nodes
@@ -52,7 +53,8 @@ def linked_groups(members: DataFrame, payload: Callable[[DataFrame], DataFrame],
     ``similar`` gets candidate pairs ``a``, ``b`` with ``item_a`` and ``item_b``
     and returns ``a`` and ``b`` of those that are similar. With ``close``,
     ``members`` also has a ``mark``; a bucket of only two items counts if their
-    marks are close, which spares fetching items that met by chance."""
+    marks are close, which spares fetching items that met by chance. ``known``
+    holds links ``a``, ``b`` found before; they count like those found here."""
     item = F.struct("node", "mark") if close else F.struct("node")
     leads = (members.groupBy("bucket").agg(F.min(item).alias("low"), F.max(item).alias("high"), F.count("*").alias("n"))
              .where("low.node != high.node"))
@@ -68,6 +70,7 @@ def linked_groups(members: DataFrame, payload: Callable[[DataFrame], DataFrame],
 
     first = links(crowded.where("node != lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct(),
                   "links")
+    first = first if known is None else first.union(known)
     found = components(first)
     grouped = staged(crowded.join(found, "node", "left")
                      .select("bucket", "node", "lead", F.coalesce("group", "node").alias("group")), "grouped")

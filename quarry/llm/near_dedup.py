@@ -6,7 +6,14 @@ process, whose rate is its weight, to random registers, and each register keeps
 its first arrival. Two texts agree in a register with the probability Jaccard
 similarity of their sets. A shingle stops once its next arrival would come
 after every register's first. Texts that agree in a whole band of registers are
-compared exactly.
+candidates; they are copies if their sets of shingles have a Jaccard similarity
+of 0.8 or more.
+
+In a large group of copies that differ from each other, comparing all pairs
+would cost the square of its size. Each candidate meets only the leader of its
+band, the text that shares the most bands with others. Two texts of which one is
+unlike the leader can only be alike if they also share a shingle that the leader
+lacks, so those shingles are the next, much smaller, buckets.
 """
 
 from __future__ import annotations
@@ -18,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.groups import linked_groups
+from quarry.llm.groups import components, linked_groups
 from quarry.llm.texts import hashed, plain_words, staged
 from quarry.sources.tables import read_table
 
@@ -80,21 +87,6 @@ def registers(value: np.ndarray, doc: np.ndarray, weight: np.ndarray, n_docs: in
     return holder.reshape(n_docs, size)
 
 
-def probability_jaccard(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray]) -> float:
-    """Exact similarity of two weighted sets, each given as sorted values and their weights."""
-    every = np.union1d(a[0], b[0])
-    x, y = np.zeros(len(every)), np.zeros(len(every))
-    x[np.searchsorted(every, a[0])], y[np.searchsorted(every, b[0])] = a[1], b[1]
-    with np.errstate(divide="ignore"):
-        ratio = x / y
-    order = np.argsort(-ratio, kind="stable")
-    x, y, ratio = x[order], y[order], ratio[order]
-    # Before a shared value stand those for which x is relatively larger.
-    above, below = np.cumsum(x), np.cumsum(y[::-1])[::-1] - y
-    both = (x > 0) & (y > 0)
-    return float((1 / (above[both] / x[both] + below[both] / y[both])).sum())
-
-
 def signatures(docs: DataFrame) -> DataFrame:
     """Per document with a word: ``doc_id``, ``words`` (a digest of its word sequence) and its ``bands``."""
 
@@ -122,23 +114,87 @@ def signatures(docs: DataFrame) -> DataFrame:
             .mapInArrow(sign, "doc_id long, words string, bands array<long>"))
 
 
+def shingle_sets(texts: DataFrame) -> DataFrame:
+    """``node`` and ``item``, the sorted distinct shingles of its ``text``."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            sets = [shingles(np.asarray(words.values), np.array([0, len(words)]))[0].view(np.int64) for words in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(sets, pa.list_(pa.int64()))], ["node", "item"])
+
+    return texts.select("node", hashed(plain_words(F.col("text"))).alias("w")).mapInArrow(cut, "node long, item array<long>")
+
+
+def alike(shared: int, a: int, b: int) -> bool:
+    """Whether sets of ``a`` and ``b`` shingles, ``shared`` of them in both, are similar enough."""
+    return shared >= SIMILARITY * (a + b - shared) - 1e-9
+
+
+def meet_leader(leader: np.ndarray, item: np.ndarray) -> tuple[bool, np.ndarray]:
+    """Whether ``item`` is a copy of ``leader``, and what it shares with any other copy that the leader does not link.
+
+    These are shingles that the leader lacks. A copy shares at least
+    ``SIMILARITY`` of the item's shingles, so if the leader has fewer of them, the
+    last ones are not needed. Two texts whose shared shingles all lie in the
+    leader can be alike without being like it only where one is smaller than the
+    leader; such texts also get the mark 0."""
+    outside = item[~np.isin(item, leader, assume_unique=True)]
+    shared = len(item) - len(outside)
+    linked = alike(shared, len(leader), len(item))
+    least = int(np.ceil(SIMILARITY * len(item) - 1e-9))
+    found = outside[:max(0, len(outside) - max(1, least - shared) + 1)]
+    if shared >= least and (not linked or len(item) < len(leader)):
+        found = np.append(found, 0)
+    return linked, found
+
+
 def _similar(pairs: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep, last, left = [], None, None
-            for a, x, y in zip(batch.column(0).to_pylist(), batch.column(2), batch.column(3)):
-                if a != last:  # pairs with one leader mostly lie together
-                    last, left = a, _weighted(x)
-                keep.append(probability_jaccard(left, _weighted(y)) >= SIMILARITY)
+            keep = []
+            for x, y in zip(batch.column(2), batch.column(3)):
+                x, y = np.asarray(x.values), np.asarray(y.values)
+                keep.append(alike(len(np.intersect1d(x, y, assume_unique=True)), len(x), len(y)))
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1)], ["a", "b"]).filter(pa.array(keep, pa.bool_()))
 
     return pairs.select("a", "b", "item_a", "item_b").mapInArrow(compare, "a long, b long")
 
 
-def _weighted(words: pa.ListScalar) -> tuple[np.ndarray, np.ndarray]:
-    words = np.asarray(words.values)
-    value, _, weight = shingles(words, np.array([0, len(words)]))
-    return value, weight
+def _met(pairs: DataFrame) -> DataFrame:
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            met = [meet_leader(np.asarray(x.values), np.asarray(y.values)) for x, y in zip(batch.column(2), batch.column(3))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array([linked for linked, _ in met], pa.bool_()),
+                 pa.array([found for _, found in met], pa.list_(pa.int64()))], ["a", "b", "linked", "outside"])
+
+    return pairs.select("a", "b", "item_a", "item_b").mapInArrow(compare, "a long, b long, linked boolean, outside array<long>")
+
+
+def _copies(members: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node`` and ``group`` of every text that is a copy of another; ``members`` has the ``bucket`` of each ``node``."""
+    sizes = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    crowded = staged(members.join(sizes, "bucket"), "crowded")
+    reach = crowded.groupBy("node").agg(F.sum("n").alias("reach"))
+    ranked = crowded.join(reach, "node").select("bucket", "node", F.struct("reach", -F.col("node")).alias("rank"))
+    leads = ranked.groupBy("bucket").agg(F.max_by("node", "rank").alias("a"))
+    pairs = crowded.join(leads, "bucket").where("node != a").select("a", F.col("node").alias("b")).distinct()
+    items = staged(shingle_sets(texts.join(crowded.select("node").distinct(), "node", "left_semi")
+                                .groupBy("node").agg(F.max("text").alias("text"))), "items")
+    side = lambda s: items.select(F.col("node").alias(s), F.col("item").alias(f"item_{s}"))
+    met = staged(_met(pairs.join(side("b"), "b").join(side("a"), "a")), "met")
+
+    links = met.where("linked").select("a", "b")
+    groups = components(links)
+    # Only texts that two groups of one leader share something with can still link them.
+    open_ = (met.join(groups, met["b"] == groups["node"], "left")
+             .select("a", "b", "linked", "outside", F.coalesce("group", "b").alias("group")))
+    finer = staged(open_.select(F.explode("outside").alias("shingle"), "a", F.col("b").alias("node"), "linked", "group")
+                   .select(F.xxhash64("a", "shingle").alias("bucket"), "node", "linked", "group"), "finer")
+    apart = (finer.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min("linked").alias("all"))
+             .where("low != high AND NOT all").select("bucket"))
+    return linked_groups(finer.select("bucket", "node").join(apart, "bucket", "left_semi"),
+                         lambda nodes: items.join(nodes, "node", "left_semi"), _similar, known=links)
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
@@ -152,11 +208,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     exact = signed.groupBy("words").agg(F.min("doc_id").alias("node"), F.first("bands").alias("bands"))
     members = exact.select("node", F.explode("bands").alias("bucket"))
 
-    def payload(nodes: DataFrame) -> DataFrame:
-        texts = docs.select(F.col("doc_id").cast("long").alias("node"), "text").join(nodes, "node", "left_semi")
-        return texts.groupBy("node").agg(F.max("text").alias("text")).select("node", hashed(plain_words(F.col("text"))).alias("item"))
-
-    near = linked_groups(members, payload, _similar)
+    near = _copies(members, docs.select(F.col("doc_id").cast("long").alias("node"), "text"))
     merged = (signed.join(exact.select("words", "node"), "words").join(near, "node", "left")
               .groupBy("doc_id").agg(F.min(F.coalesce("group", "node")).alias("group_id")))
     ids = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long")).distinct()

@@ -15,6 +15,21 @@ def slow_distance(a, b):
     return row[-1]
 
 
+def probability_jaccard(a, b):
+    """Exact similarity of two weighted sets, each given as sorted values and their weights."""
+    every = np.union1d(a[0], b[0])
+    x, y = np.zeros(len(every)), np.zeros(len(every))
+    x[np.searchsorted(every, a[0])], y[np.searchsorted(every, b[0])] = a[1], b[1]
+    with np.errstate(divide="ignore"):
+        ratio = x / y
+    order = np.argsort(-ratio, kind="stable")
+    x, y, ratio = x[order], y[order], ratio[order]
+    # Before a shared value stand those for which x is relatively larger.
+    above, below = np.cumsum(x), np.cumsum(y[::-1])[::-1] - y
+    both = (x > 0) & (y > 0)
+    return float((1 / (above[both] / x[both] + below[both] / y[both])).sum())
+
+
 def test_edit_distance():
     draw = random.Random(1)
     for _ in range(500):
@@ -33,7 +48,7 @@ def test_components_of_a_chain_and_a_star(spark):
 
 def test_probability_jaccard_of_plain_sets():
     a, b = np.array([1, 2, 3, 5], np.uint64), np.array([2, 3, 5, 8, 9], np.uint64)
-    assert abs(near_dedup.probability_jaccard((a, np.ones(4)), (b, np.ones(5))) - 3 / 6) < 1e-12
+    assert abs(probability_jaccard((a, np.ones(4)), (b, np.ones(5))) - 3 / 6) < 1e-12
 
 
 def test_registers_estimate_the_similarity():
@@ -44,7 +59,7 @@ def test_registers_estimate_the_similarity():
     held = near_dedup.registers(np.concatenate([values[one], values[two]]), np.repeat([0, 1], 700),
                                 np.concatenate([weight[one], weight[two]]), 2, 4_000)
     order = lambda x: (np.sort(values[x]), weight[x][np.argsort(values[x])])
-    assert abs((held[0] == held[1]).mean() - near_dedup.probability_jaccard(order(one), order(two))) < 0.03
+    assert abs((held[0] == held[1]).mean() - probability_jaccard(order(one), order(two))) < 0.03
 
 
 def test_near_duplicate_groups(docs, sentence):
@@ -58,6 +73,27 @@ def test_near_duplicate_groups(docs, sentence):
     assert sorted(r.doc_id for r in near_dedup.drop_near_duplicates(table).collect()) == [1, 2, 7, 8]
 
 
+def test_many_unlike_copies_match_brute_force(docs, sentence):
+    """Copies of one text with 0 to 7 changed words: some are linked only through others, some to none."""
+    draw = random.Random(5)
+    words, texts = sentence(6, 150).split(), []
+    for k in range(120):
+        copy = list(texts[draw.randrange(len(texts))]) if texts and k % 3 == 0 else list(words)
+        for _ in range(draw.randint(1, 7)):
+            copy[draw.randrange(len(copy))] = f"new{draw.randrange(10**6)}"
+        texts.append(copy[:len(copy) - draw.randint(0, 6)])
+    sets = [{tuple(t[i:i + 5]) for i in range(len(t) - 4)} for t in texts]
+    group = list(range(1, len(texts) + 1))
+    for i, x in enumerate(sets):
+        for j, y in enumerate(sets[:i]):
+            if len(x & y) >= 0.8 * len(x | y):
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+    found = {r.doc_id: r.group_id for r in near_dedup.near_duplicate_groups(docs(*map(" ".join, texts))).collect()}
+    assert len(set(group)) > 5
+    assert found == dict(enumerate(group, 1))
+
+
 def test_lines(docs, sentence):
     line, other = sentence(1, 30), sentence(2, 30)
     close = line.replace(line.split()[4], line.split()[4] + "s")
