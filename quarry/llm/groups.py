@@ -44,7 +44,7 @@ def components(edges: DataFrame) -> DataFrame:
 
 def linked_groups(members: DataFrame, payload: Callable[[DataFrame], DataFrame],
                   similar: Callable[[DataFrame], DataFrame],
-                  close: Callable[[Column, Column], Column] | None = None,
+                  close: Callable[[Column, Column], Column] | None = None, keep_marks: bool = False,
                   known: DataFrame | None = None) -> DataFrame:
     """``node`` and ``group`` of every item that is similar to another one.
 
@@ -53,33 +53,40 @@ def linked_groups(members: DataFrame, payload: Callable[[DataFrame], DataFrame],
     ``similar`` gets candidate pairs ``a``, ``b`` with ``item_a`` and ``item_b``
     and returns ``a`` and ``b`` of those that are similar. With ``close``,
     ``members`` also has a ``mark``; a bucket of only two items counts if their
-    marks are close, which spares fetching items that met by chance. ``known``
-    holds links ``a``, ``b`` found before; they count like those found here."""
+    marks are close, which spares fetching items that met by chance.
+    ``keep_marks`` stores the marks and holds every other pair to ``close`` too.
+    ``known`` has links ``a``, ``b`` found before; they count like those found here."""
     item = F.struct("node", "mark") if close else F.struct("node")
     leads = (members.groupBy("bucket").agg(F.min(item).alias("low"), F.max(item).alias("high"), F.count("*").alias("n"))
              .where("low.node != high.node"))
     if close:
         leads = leads.where((F.col("n") > 2) | close(F.col("low.mark"), F.col("high.mark")))
-    leads = leads.select("bucket", F.col("low.node").alias("lead"))
-    crowded = staged(members.select("bucket", "node").join(leads, "bucket").distinct(), "crowded")
+    leads = leads.select("bucket", F.col("low.node").alias("lead"), *([F.col("low.mark").alias("lead_mark")] if keep_marks else []))
+    marks = ["mark"] if keep_marks else []
+    near = lambda a, b: close(F.col(a), F.col(b)) if keep_marks else F.lit(True)
+    crowded = staged(members.select("bucket", "node", *marks).join(leads, "bucket").distinct(), "crowded")
     items = staged(payload(crowded.select("node").distinct()), "items")
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
         side = lambda s: items.select(F.col("node").alias(s), F.col("item").alias(f"item_{s}"))
         return staged(similar(pairs.join(side("b"), "b").join(side("a"), "a")).select("a", "b"), name)
 
-    first = links(crowded.where("node != lead").select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct(),
-                  "links")
+    first = links(crowded.where("node != lead").where(near("lead_mark", "mark"))
+                  .select(F.col("lead").alias("a"), F.col("node").alias("b")).distinct(), "links")
     first = first if known is None else first.union(known)
     found = components(first)
     grouped = staged(crowded.join(found, "node", "left")
-                     .select("bucket", "node", "lead", F.coalesce("group", "node").alias("group")), "grouped")
+                     .select("bucket", "node", "lead", *marks, F.coalesce("group", "node").alias("group")), "grouped")
     parts = grouped.groupBy("bucket", "group").count().groupBy("bucket").agg(
         F.max_by("group", F.struct("count", "group")).alias("main"), F.count("*").alias("n")).where("n > 1")
     rest = grouped.join(parts.select("bucket", "main"), "bucket")
     # The leader has met everyone in its bucket.
-    outside = rest.where("group != main AND node != lead").select("bucket", F.col("node").alias("u"), F.col("group").alias("gu"))
-    pairs = (outside.join(rest.where("node != lead").select("bucket", F.col("node").alias("v"), F.col("group").alias("gv")), "bucket")
-             .where("gu != gv").select(F.least("u", "v").alias("a"), F.greatest("u", "v").alias("b")).distinct())
+    rest = rest.where("node != lead")
+    side = lambda s: [F.col("node").alias(s), F.col("group").alias(f"group_{s}"), *[F.col(m).alias(f"mark_{s}") for m in marks]]
+    outside = rest.where("group != main").select("bucket", "main", *side("u"))
+    # Two outsiders meet once, not in both orders.
+    pairs = (outside.join(rest.select("bucket", *side("v")), "bucket")
+             .where("group_u != group_v AND (group_v = main OR u < v)").where(near("mark_u", "mark_v"))
+             .select(F.least("u", "v").alias("a"), F.greatest("u", "v").alias("b")).distinct())
     second = links(pairs, "late_links")
     return components(first.union(second)) if not second.isEmpty() else found

@@ -22,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.llm.groups import components, linked_groups
@@ -130,10 +130,11 @@ def alike(shared: int, a: int, b: int) -> bool:
     return shared >= SIMILARITY * (a + b - shared) - 1e-9
 
 
-def meet_leader(leader: np.ndarray, item: np.ndarray) -> tuple[bool, np.ndarray]:
-    """Whether ``item`` is a copy of ``leader``, and what it shares with any other copy that the leader does not link.
+def meet_leader(leader: np.ndarray, item: np.ndarray) -> tuple[bool, int, int, np.ndarray]:
+    """Whether ``item`` is a copy of ``leader``, how many of its shingles the leader has and lacks, and
+    those of which it shares one with any other copy that the leader does not link.
 
-    These are shingles that the leader lacks. A copy shares at least
+    The last are shingles that the leader lacks. A copy shares at least
     ``SIMILARITY`` of the item's shingles, so if the leader has fewer of them, the
     last ones are not needed. Two texts whose shared shingles all lie in the
     leader can be alike without being like it only where one is smaller than the
@@ -145,7 +146,14 @@ def meet_leader(leader: np.ndarray, item: np.ndarray) -> tuple[bool, np.ndarray]
     found = outside[:max(0, len(outside) - max(1, least - shared) + 1)]
     if shared >= least and (not linked or len(item) < len(leader)):
         found = np.append(found, 0)
-    return linked, found
+    return linked, shared, len(outside), found
+
+
+def _may_match(a: Column, b: Column) -> Column:
+    """Whether two texts can be copies, judged by how many shingles each has inside and outside their leader."""
+    most = F.least(a["inside"], b["inside"]) + F.least(a["outside"], b["outside"])
+    total = a["inside"] + a["outside"] + b["inside"] + b["outside"]
+    return most >= SIMILARITY * (total - most) - 1e-9
 
 
 def _similar(pairs: DataFrame) -> DataFrame:
@@ -164,11 +172,14 @@ def _met(pairs: DataFrame) -> DataFrame:
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             met = [meet_leader(np.asarray(x.values), np.asarray(y.values)) for x, y in zip(batch.column(2), batch.column(3))]
+            linked, inside, outside, found = zip(*met) if met else ((), (), (), ())
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), batch.column(1), pa.array([linked for linked, _ in met], pa.bool_()),
-                 pa.array([found for _, found in met], pa.list_(pa.int64()))], ["a", "b", "linked", "outside"])
+                [batch.column(0), batch.column(1), pa.array(linked, pa.bool_()), pa.array(inside, pa.int32()),
+                 pa.array(outside, pa.int32()), pa.array(found, pa.list_(pa.int64()))],
+                ["a", "b", "linked", "inside", "outside", "found"])
 
-    return pairs.select("a", "b", "item_a", "item_b").mapInArrow(compare, "a long, b long, linked boolean, outside array<long>")
+    return pairs.select("a", "b", "item_a", "item_b").mapInArrow(
+        compare, "a long, b long, linked boolean, inside int, outside int, found array<long>")
 
 
 def _copies(members: DataFrame, texts: DataFrame) -> DataFrame:
@@ -188,13 +199,13 @@ def _copies(members: DataFrame, texts: DataFrame) -> DataFrame:
     groups = components(links)
     # Only texts that two groups of one leader share something with can still link them.
     open_ = (met.join(groups, met["b"] == groups["node"], "left")
-             .select("a", "b", "linked", "outside", F.coalesce("group", "b").alias("group")))
-    finer = staged(open_.select(F.explode("outside").alias("shingle"), "a", F.col("b").alias("node"), "linked", "group")
-                   .select(F.xxhash64("a", "shingle").alias("bucket"), "node", "linked", "group"), "finer")
+             .select("a", F.col("b").alias("node"), "linked", F.struct("inside", "outside").alias("mark"),
+                     F.coalesce("group", "b").alias("group"), F.explode("found").alias("shingle")))
+    finer = staged(open_.select(F.xxhash64("a", "shingle").alias("bucket"), "node", "mark", "linked", "group"), "finer")
     apart = (finer.groupBy("bucket").agg(F.min("group").alias("low"), F.max("group").alias("high"), F.min("linked").alias("all"))
              .where("low != high AND NOT all").select("bucket"))
-    return linked_groups(finer.select("bucket", "node").join(apart, "bucket", "left_semi"),
-                         lambda nodes: items.join(nodes, "node", "left_semi"), _similar, known=links)
+    return linked_groups(finer.select("bucket", "node", "mark").join(apart, "bucket", "left_semi"),
+                         lambda nodes: items.join(nodes, "node", "left_semi"), _similar, _may_match, known=links, keep_marks=True)
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
