@@ -1,12 +1,13 @@
 import pytest
 
-from quarry.plans import sales, staff
+from quarry.plans import mart, sales, staff
 from tests.sqlcheck import assert_same
 
 CASES = [
     (sales.sales_reference_check, sales.SALES_REFERENCE_CHECK_SQL),
     (sales.daily_sales_series, sales.DAILY_SALES_SERIES_SQL),
     (sales.products_bought_together, sales.PRODUCTS_BOUGHT_TOGETHER_SQL),
+    (mart.sales_by_year_and_status, mart.SALES_BY_YEAR_AND_STATUS_SQL),
     (staff.staff_pay_timeline, staff.STAFF_PAY_TIMELINE_SQL),
 ]
 
@@ -23,3 +24,10 @@ def test_broken_rows_are_stored_with_their_reference(spark, odd, tmp_path):
     for name, n in counts.items():
         stored = spark.read.parquet(f"{tmp_path}/{name}")
         assert stored.count() == n == stored.where(stored["reference"] == name).count()
+
+
+def test_one_status_reads_one_folder(spark, sf):
+    whole = {tuple(r) for r in mart.sales_by_year_and_status(spark, sf).collect() if r.status == "Gold"}
+    gold = mart.sales_by_year_and_status(spark, sf, "Gold")
+    assert {tuple(r) for r in gold.collect()} == whole
+    assert "PartitionFilters: [isnotnull(status" in gold._jdf.queryExecution().toString()
