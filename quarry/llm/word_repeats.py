@@ -39,7 +39,10 @@ class Bits:
 
 
 class WordIndex:
-    """FM-index of a text of small numbers for searches of up to ``depth`` symbols."""
+    """FM-index of a text of small numbers for searches of up to ``depth`` symbols.
+
+    The text ends with a 0 that stands nowhere else in it. Without this end marker its last
+    symbol would count as standing before the first, and intervals would shift by one."""
 
     def __init__(self, text: np.ndarray, depth: int):
         rank, reach = text.astype(np.int64), 1
@@ -74,7 +77,7 @@ class WordIndex:
 
 
 def classes(text: np.ndarray, ends: np.ndarray, n: np.ndarray, window: int) -> np.ndarray:
-    text = np.unique(text, return_inverse=True)[1]
+    text = np.append(np.unique(text, return_inverse=True)[1] + 1, 0)
     index = WordIndex(text, window)
     start = np.repeat(ends[:-1] - np.cumsum(n) + n, n) + np.arange(n.sum())
     found = -1 - np.arange(len(start))

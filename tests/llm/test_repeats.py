@@ -2,6 +2,7 @@
 
 import random
 
+import numpy as np
 import pytest
 
 from quarry.llm import byte_repeats, word_repeats
@@ -44,6 +45,19 @@ def test_bytes(docs, texts):
     assert all((r.n_spans == 0) == (r.n_removed == 0) for r in got)
 
 
+def test_windows_that_occur_twice_share_a_class():
+    """Short texts of few symbols, so that the index's last symbol also stands inside of windows."""
+    draw = random.Random(7)
+    cases = [([[2, 4, 0, 5, 1], [4, 0, 5, 1, 5]], 4)]
+    cases += [([[draw.randrange(4) for _ in range(draw.randint(5, 12))] for _ in range(4)], draw.randint(2, 5))
+              for _ in range(500)]
+    for pieces, window in cases:
+        n = np.array([len(p) - window + 1 for p in pieces])
+        found = word_repeats.classes(np.concatenate(pieces), np.cumsum([0, *map(len, pieces)]), n, window)
+        windows = [tuple(p[k:k + window]) for p in pieces for k in range(len(p) - window + 1)]
+        assert len(set(zip(found.tolist(), windows))) == len(set(found.tolist())) == len(set(windows))
+
+
 def test_frequent_passage_is_dealt_by_window(docs, sentence, monkeypatch):
     from quarry.llm import repeats
     monkeypatch.setattr(repeats, "SHARD_SYMBOLS", 900)
