@@ -104,6 +104,25 @@ def test_lines(docs, sentence):
     assert out[2].text in ("last one", f"{close}\nlast one")  # one added letter may move more than three bits
 
 
+def test_like_lines_are_found_at_every_length(docs, sentence):
+    """Each second text is a line of the first with some words replaced, as far as the similarity allows."""
+    draw, lines, copies = random.Random(8), [], []
+    for k in range(360):
+        size = (5, 8, 10, 20, 35, 80)[k % 6]
+        words = sentence(1000 + k, size).split()
+        copy = list(words)
+        for at in draw.sample(range(size), max(1, size // draw.choice((6, 10, 20)))):
+            copy[at] = sentence(5000 + k + at, 1)
+        a, b = " ".join(words), " ".join(copy)
+        if edits.edit_distance(a, b) <= 0.2 * max(len(a), len(b)):
+            lines.append(a)
+            copies.append(b)
+    found = {r.doc_id - len(lines) - 1 for r in line_dedup.repeated_lines(docs(*lines, *copies)).collect()}
+    for size in (5, 8, 10, 20, 35, 80):
+        like = {k for k, line in enumerate(lines) if len(line.split()) == size}
+        assert len(like) > 20 and len(like & found) >= 0.97 * len(like), size
+
+
 def test_fingerprints_of_like_lines_are_close():
     draw = np.random.default_rng(4)
     words = draw.integers(-1 << 63, (1 << 63) - 1, 60)
