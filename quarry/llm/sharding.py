@@ -18,8 +18,10 @@ from pyspark.sql import Window as W
 from quarry.llm.texts import words
 from quarry.sources.tables import read_table
 
-#: Crates per shard, and the share of a crate's mean from which a group of copies is cut up.
 CRATES_PER_SHARD = 1000
+#: Equal texts stay together up to this share of a shard. Where shards have few rows, groups of
+#: ``FEW`` copies stay together too, up to half a shard, and pairs always.
+WHOLE, FEW = 0.1, 32
 
 
 def place(sizes: np.ndarray, n_shards: int) -> np.ndarray:
@@ -54,9 +56,10 @@ def pack_shards(docs: DataFrame, n_shards: int, overhead: int = 8) -> DataFrame:
     crates = n_shards * CRATES_PER_SHARD
     total = rows.agg(F.sum("size"), F.count("*")).first()
     piece_size, piece_rows = max(1, (total[0] or 0) // crates), max(1, total[1] // crates)
-    # Groups above a crate's mean in bytes or rows: fewer than two per crate, whatever the corpus.
+    whole = max(WHOLE, min(0.5, FEW * n_shards / max(1, total[1]))) / n_shards
+    # Their number depends on the number of shards, not on the corpus.
     heavy = (rows.groupBy("_text").agg(F.sum("size").alias("b"), F.count("*").alias("n"))
-             .where((F.col("n") > 1) & ((F.col("b") > piece_size) | (F.col("n") > piece_rows)))
+             .where((F.col("n") > 2) & ((F.col("b") > whole * (total[0] or 0)) | (F.col("n") > whole * total[1])))
              .select("_text", F.greatest(F.ceil(F.col("b") / piece_size),
                                          F.ceil(F.col("n") / piece_rows)).alias("_pieces")))
     piece = F.pmod(F.xxhash64("doc_id"), F.coalesce("_pieces", F.lit(1)))

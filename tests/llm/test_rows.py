@@ -73,6 +73,14 @@ def test_shards_are_even_and_slots_gapless(docs, sentence):
     assert shards["size"].max() < 1.02 * shards["size"].min() and shards.n.max() < 1.05 * shards.n.min()
 
 
+@pytest.mark.parametrize("n", [60, 900, 6_000])
+def test_small_groups_share_a_shard_at_every_size(docs, sentence, n):
+    texts = [sentence(k, 20) for k in range(n)] + [sentence(k % 10, 20) for k in range(20)]
+    rows = sharding.pack_shards(docs(*texts), 6).toPandas()
+    shards = rows.groupby("text_crc32").shard.agg(["size", "nunique"])
+    assert (shards["size"] == 3).sum() == 10 and (shards["nunique"] == 1).all()
+
+
 def test_toxicity_on_held_out_rows(spark, docs, sentence):
     # Made-up insults stand for toxic language.
     texts = [sentence(k, 60) + (" you blorp " if k % 4 == 0 else " ") + sentence(900 + k, 30) for k in range(800)]
