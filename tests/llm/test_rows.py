@@ -100,3 +100,36 @@ def test_license_sentences(docs):
         "Some words.\nReleased under the MIT License.\nMore.", wrapped, f"{warranty} {grant}",
         "A license to speak.", "Licensed under CC BY-NC 4.0.")).collect()}
     assert found == {1: ["MIT"], 2: ["MIT"], 3: [], 4: [], 5: ["CC-BY-NC-4.0"]}
+
+
+GNU = ("This program is free software{} you can redistribute it and/or modify\nit under the terms of the GNU {} as published by\n"
+       "the Free Software Foundation{} either version {} of the License, or\n(at your option) any later version.\n")
+BSD = "\n".join(licenses.SENTENCES[x][0] for x in ("bsd-grant", "bsd-source", "bsd-binary"))
+ENDORSE = ("\n3. Neither the name of Some Company nor the names of its contributors may be used to endorse or promote products "
+           "derived from this software without specific prior written permission.")
+
+
+@pytest.mark.parametrize("text, found", [
+    ("Some words.\nAll rights reserved.\nMore.", ["All-Rights-Reserved"]),
+    ("Copyright (c) 2020 Some Company, all rights reserved.", ["All-Rights-Reserved"]),
+    ("Copyright 2020 Some Company. All rights reserved.\n\n" + BSD, ["BSD-2-Clause"]),
+    (BSD + ENDORSE, ["BSD-3-Clause"]),
+    (BSD + "\n" + BSD + ENDORSE, ["BSD-3-Clause", "BSD-2-Clause"]),
+    (GNU.format(";", "General Public License", ";", 2), ["GPL-2.0"]),
+    (GNU.format(":", "General Public License", ",", 3), ["GPL-3.0"]),
+    (GNU.format(";", "Lesser General Public License", ";", "2.1"), ["LGPL-2.1"]),
+    (GNU.format(":", "Lesser General Public License", ",", 3), ["LGPL-3.0"]),
+    (GNU.format(":", "Affero General Public License", ",", 3), ["AGPL-3.0"]),
+    ("This Source Code Form is subject to the terms of the Mozilla Public\nLicense, v. 2.0. If a copy", ["MPL-2.0"]),
+    (licenses.SENTENCES["mit-named"][0], ["MIT"]),
+    ("Permission to use, copy, modify, and/or distribute this software for any\npurpose with or without fee is hereby granted, "
+     "provided that the above\ncopyright notice and this permission notice appear in all copies.", ["ISC"]),
+    ("To the extent possible under law, Some Person has waived all copyright and related or neighboring rights to Some Work.",
+     ["CC0-1.0"]),
+    ("This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.", ["CC-BY-SA-4.0"]),
+    ("SPDX-License-Identifier: GPL-2.0-or-later", ["GPL-2.0"]),
+])
+def test_common_licenses(text, found):
+    known = {licenses.normal(s): name for name, forms in licenses.SENTENCES.items() for s in forms}
+    ids = licenses.known_sentences(text, known, frozenset(s.split(" ")[0] for s in known))
+    assert [name for name, _ in licenses.recognised(ids)] == found
