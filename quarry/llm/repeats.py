@@ -3,12 +3,14 @@
 Windows meet by their smallest k-gram (see ``windows``). Runs of windows that
 are equal as a whole are settled by counting. The others, which share a k-gram
 but differ around it, are dealt to shards of bounded size, where a full-text
-index finds the windows they share.
+index finds the windows they share. Under a very frequent k-gram these runs
+would not fit a shard; their windows are settled one by one, by counting too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -57,9 +59,8 @@ def _runs(docs: DataFrame, window: int, gram: int) -> DataFrame:
 
 
 def _contents(docs: DataFrame, symbols: Column, wanted: DataFrame, window: int) -> DataFrame:
-    """The symbols under each wanted run. Runs of a frequent k-gram (``alone``) are
-    sent window by window under the window's own hash, so that none of them
-    gathers many runs in one shard."""
+    """The symbols under each wanted run. Runs of a frequent k-gram (``alone``) become
+    single windows without a ``deal``, each with the digest of its symbols."""
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -71,8 +72,7 @@ def _contents(docs: DataFrame, symbols: Column, wanted: DataFrame, window: int)
                     start, n, key = run["start"], run["n"], run["key"]
                     if run["alone"]:
                         for s in range(start, start + n):
-                            piece = values[s:s + window].tobytes()
-                            rows.append((hash(piece), s, 1, piece))
+                            rows.append((None, s, 1, blake2b(values[s:s + window].tobytes(), digest_size=16).digest()))
                     else:
                         rows.append((key, start, n, values[start:start + n + window - 1].tobytes()))
                 deal, start, n, piece = zip(*rows)
@@ -128,12 +128,19 @@ def repeated_windows(docs: DataFrame, symbols: Column, window: int, gram: int, c
     most = SHARD_SYMBOLS // (8 * window)
     open_ = distinct.join(mixed, "key").select("first.doc_id", "first.start", "n", "key", (F.col("kinds") > most).alias("alone"))
     pieces = staged(_contents(docs, symbols, open_, window), "pieces")
-    total = pieces.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
+    # Equal windows have the same k-gram, so those sent alone only meet each other. Both sides of
+    # the join are read from files: only then can a window with very many copies be split among tasks.
+    alone = pieces.where("deal IS NULL")
+    firsts = staged(alone.groupBy("piece").agg(F.min(place).alias("first"), F.count("*").alias("copies"))
+                    .where("copies > 1").select("piece", "first"), "first_windows")
+    single = alone.join(firsts, "piece").where(place != F.col("first")).select("doc_id", "start", "n")
+    indexed = pieces.where("deal IS NOT NULL")
+    total = indexed.agg(F.sum(F.octet_length("piece"))).first()[0] or 0
     shards = 1 + total // width // SHARD_SYMBOLS
     kind = np.uint8 if width == 1 else np.int64
-    later = (pieces.groupBy(F.pmod(F.xxhash64("deal"), F.lit(shards)).alias("shard"))
+    later = (indexed.groupBy(F.pmod(F.xxhash64("deal"), F.lit(shards)).alias("shard"))
              .applyInArrow(lambda shard: _later(shard, classes, window, kind), "doc_id long, start int, n int"))
-    return copies.union(later).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
+    return copies.union(single).union(later).groupBy("doc_id").agg(F.collect_list(F.struct("start", "n")).alias("runs"))
 
 
 def covered(runs: list[dict], window: int, size: int) -> np.ndarray:

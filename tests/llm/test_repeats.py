@@ -64,3 +64,20 @@ def test_frequent_passage_is_dealt_by_window(docs, sentence, monkeypatch):
     texts = [sentence(k, 12) + " " + sentence(0, 24) + " " + sentence(50 + k, 12) for k in range(1, 12)]
     got = word_repeats.remove_repeats(docs(*texts)).collect()
     assert {r.doc_id: r.n_removed for r in got} == {k: 0 if k == 1 else 24 for k in range(1, 12)}
+
+
+def test_copies_of_a_frequent_passage_do_not_gather_in_a_shard(docs, sentence, monkeypatch):
+    from pyspark.sql import functions as F
+
+    from quarry.llm import repeats, texts
+    monkeypatch.setattr(repeats, "SHARD_SYMBOLS", 900)
+
+    def bounded(text, ends, n, window):
+        if len(text) > 900:
+            raise ValueError(f"{len(text)} symbols in one shard")
+        return word_repeats.classes(text, ends, n, window)
+
+    table = docs(*(sentence(k, 12) + " " + sentence(0, 24) + " " + sentence(200 + k, 12) for k in range(1, 121)))
+    found = repeats.repeated_windows(table.select("doc_id", "text"), texts.hashed(texts.words(F.col("text"))), 20, 8, bounded)
+    assert {r.doc_id: {s for run in r.runs for s in range(run.start, run.start + run.n)} for r in found.collect()} == {
+        k: set(range(12, 17)) for k in range(2, 121)}
