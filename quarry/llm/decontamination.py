@@ -21,8 +21,6 @@ from quarry.sources.tables import read_table
 
 #: Edits allowed, as a share of an item's characters.
 EDIT_SHARE = 0.05
-#: Items with fewer characters are everyday phrases; finding them proves nothing.
-MIN_CHARS = 30
 #: Characters of benchmark text that are searched in one pass; a larger benchmark takes several.
 BLOCK_CHARS = 4_000_000
 
@@ -60,6 +58,12 @@ def matches(text: str, items: list[str], tree: ahocorasick.Automaton) -> dict[in
     out = {}
     for k, guesses in starts.items():
         item, most = items[k], int(len(items[k]) * EDIT_SHARE)
+        if not most:
+            # Short items allow no edit; inside of longer words they mean nothing.
+            ends = [s + len(item) for s in guesses if text[max(0, s - 1):s] in ("", " ") and text[s + len(item):s + len(item) + 1] in ("", " ")]
+            if ends:
+                out[k] = 0, min(ends)
+            continue
         done = best = None
         for start in sorted(guesses):
             if done is not None and start <= done:
@@ -82,7 +86,7 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
     ``match_end`` (in the text reduced to lower-case words). Null and empty
     texts hold nothing and are found nowhere; an empty benchmark finds nothing.
     A repeated row is reported again."""
-    wanted = items.select("item_id", plain(F.col("text")).alias("t")).where(F.length("t") >= MIN_CHARS).distinct()
+    wanted = items.select("item_id", plain(F.col("text")).alias("t")).where("t != ''").distinct()
     blocks = 1 + int(wanted.agg(F.sum(F.length("t"))).first()[0] or 0) // BLOCK_CHARS
     texts = docs.select("doc_id", plain(F.col("text")).alias("t"))
     schema = (f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, "
@@ -114,9 +118,11 @@ def find_items(docs: DataFrame, items: DataFrame) -> DataFrame:
         search(wanted.where(F.pmod(F.xxhash64("t"), F.lit(blocks)) == k).collect()) for k in range(blocks)])
 
 
-def drop_contaminated(docs: DataFrame, items: DataFrame) -> DataFrame:
-    """The documents in which no benchmark item is found, with all their columns."""
-    found = find_items(docs, items).select(F.col("doc_id").alias("_leak")).distinct()
+def drop_contaminated(docs: DataFrame, items: DataFrame, min_chars: int = 1) -> DataFrame:
+    """The documents in which no benchmark item is found, with all their columns.
+
+    With ``min_chars``, shorter items don't count; in some benchmarks they are everyday phrases."""
+    found = find_items(docs, items.where(F.length(plain(F.col("text"))) >= min_chars)).select(F.col("doc_id").alias("_leak")).distinct()
     return docs.join(found, docs["doc_id"] == found["_leak"], "left_anti")
 
 

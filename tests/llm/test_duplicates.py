@@ -143,3 +143,11 @@ def test_benchmark_items_are_found_with_edits(spark, docs, sentence):
     found = {(r.doc_id, r.item_id): r.distance for r in decontamination.find_items(table, items).collect()}
     assert found.keys() == {(1, "q1"), (2, "q1")}
     assert found[1, "q1"] == 0 and 1 <= found[2, "q1"] <= 2
+
+
+def test_short_benchmark_items_are_found_as_whole_words(spark, docs):
+    table = docs("So: what is 2 + 2? Four.", "What is 2 + 25?", "nothing")
+    items = spark.createDataFrame([("q1", "What is 2 + 2?")], "item_id string, text string")
+    assert [tuple(r) for r in decontamination.find_items(table, items).collect()] == [(1, "q1", 0, 14)]
+    assert [r.doc_id for r in decontamination.drop_contaminated(table, items).collect()] == [2, 3]
+    assert decontamination.drop_contaminated(table, items, min_chars=30).count() == 3
