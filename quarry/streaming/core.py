@@ -40,11 +40,12 @@ def stream_json(spark: SparkSession, path: str, sample: str, files_per_trigger:
 
 
 def stream_text(spark: SparkSession, path: str, files_per_trigger: int | None = 1) -> DataFrame:
-    """Lines of arriving text files with the name of the file each came from."""
+    """Lines of arriving text files with the name and path of the file each came from."""
     r = spark.readStream.format("text")
     if files_per_trigger:
         r = r.option("maxFilesPerTrigger", files_per_trigger)
-    return r.load(path).select("value", F.col("_metadata.file_name").alias("file_name"))
+    return r.load(path).select("value", F.col("_metadata.file_name").alias("file_name"),
+                               F.col("_metadata.file_path").alias("file_path"))
 
 
 # ---------------------------------------------------------------------------
@@ -166,7 +167,7 @@ def read_batch_word_counts(spark: SparkSession, changes: str) -> DataFrame:
 # Record logs
 
 # String fields every telemetry payload must carry.
-PAYLOAD_SCHEMA = "idtemp string, data string, type string, timestamp string"
+PAYLOAD_FIELDS = ("idtemp", "data", "type", "timestamp")
 # Inclusive valid range of each reading type.
 READING_RANGES = {"temperature": (20.0, 25.0), "hydraulic_pressure": (70.0, 80.0), "powerfactor": (0.7, 1.0)}
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -176,24 +177,37 @@ _STAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?
 def decode_payloads(records: DataFrame, data_col: str = "data") -> DataFrame:
     """Parse UTF-8 JSON payloads into typed readings plus a ``valid`` flag.
 
-    Valid means a JSON object with string fields idtemp, data, type and
-    timestamp, where data is a decimal number and timestamp is
-    ``yyyy-MM-dd HH:mm:ss`` with an optional fraction.
+    Valid means UTF-8 text that is one JSON object and nothing else, with string
+    fields idtemp, data, type and timestamp, where data is a decimal number and
+    timestamp an existing time, ``yyyy-MM-dd HH:mm:ss`` with an optional fraction.
+    No payload raises an error; what isn't valid has null readings.
     """
-    p = F.from_json(F.col(data_col).cast("string"), PAYLOAD_SCHEMA, {"mode": "PERMISSIVE"})
-    parsed = records.withColumn("_p", p)
-    valid = (F.col("_p").isNotNull() & F.col("_p.idtemp").isNotNull() & F.col("_p.type").isNotNull()
-             & F.coalesce(F.col("_p.data").rlike(_NUMBER), F.lit(False))
-             & F.coalesce(F.col("_p.timestamp").rlike(_STAMP), F.lit(False)))
+    text = F.col(data_col).cast("string")
+    # Text after the object would close one of the two brackets around it, never both.
+    in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    in_object = F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit("}")))
+    parsed = records.withColumn("_v", F.when(F.is_valid_utf8(text) & in_object.isNotNull(), in_array))
+
+    def field(name: str) -> Column:
+        value = F.try_variant_get("_v", f"$[0].{name}", "variant")
+        return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get("_v", f"$[0].{name}", "string"))
+
+    alone = F.try_variant_get("_v", "$[1]", "variant").isNull()
+    parsed = parsed.withColumn("_p", F.when(alone, F.struct(*[field(n).alias(n) for n in PAYLOAD_FIELDS])))
+    reading = F.when(F.col("_p.data").rlike(_NUMBER), F.col("_p.data").try_cast("double"))
+    event_ts = F.when(F.col("_p.timestamp").rlike(_STAMP), F.col("_p.timestamp").try_cast("timestamp_ntz"))
+    parsed = parsed.withColumn("_r", reading).withColumn("_t", event_ts)
+    valid = (F.col("_r").isNotNull() & F.col("_t").isNotNull()
+             & F.col("_p.idtemp").isNotNull() & F.col("_p.type").isNotNull())
     in_range = F.lit(False)
     for kind, (lo, hi) in READING_RANGES.items():
         in_range = F.when(F.col("_p.type") == kind, F.col("reading").between(lo, hi)).otherwise(in_range)
     return (parsed.withColumn("valid", valid)
-                  .withColumn("reading", F.when(F.col("valid"), F.col("_p.data").cast("double")))
-                  .withColumn("event_ts", F.when(F.col("valid"), F.col("_p.timestamp").cast("timestamp_ntz")))
+                  .withColumn("reading", F.when(F.col("valid"), F.col("_r")))
+                  .withColumn("event_ts", F.when(F.col("valid"), F.col("_t")))
                   .withColumn("idtemp", F.col("_p.idtemp")).withColumn("type", F.col("_p.type"))
                   .withColumn("in_range", F.coalesce(in_range, F.lit(False)))
-                  .drop("_p"))
+                  .drop("_v", "_p", "_r", "_t"))
 
 
 def select_shards(records: DataFrame, shards: list[str] | None = None, start_after: str | None = None,
@@ -212,44 +226,83 @@ def select_shards(records: DataFrame, shards: list[str] | None = None, start_aft
     return out
 
 
+def stored_keys(spark: SparkSession, path: str, key: str, ranges: list[str]) -> DataFrame:
+    """``key`` and ``batch_id`` of the records stored under ``path`` in the given key ranges.
+
+    Only the folders of these ranges are opened; a range without a folder has no records."""
+    folders = ",".join(["r", *ranges])
+    return (spark.read.schema(f"{key} string, key_range string, batch_id long").option("basePath", path)
+            .parquet(f"{path}/key_range={{{folders}}}").select(key, "batch_id"))
+
+
 def decode_record_log(records: DataFrame, good: str, quarantine: str, checkpoint: str,
-                      key: str = "sequence_number", arrival: str = "arrival_ts", range_digits: int = 6) -> None:
+                      key: str = "sequence_number", arrival: str = "arrival_ts", range_digits: int = 6,
+                      on_batch: Callable[[DataFrame, int], None] | None = None) -> None:
     """Decode a record log once per record and split good readings from bad payloads.
 
     Redelivered records (same ``key``) are dropped however late they come, and a
     late record that is new is kept: each batch is compared with the keys stored
-    so far. Both outputs are partitioned by ``key_range``, the key without its
-    last ``range_digits`` digits, so a batch reads only the ranges it touches.
-    Good rows go to ``good``; records whose payload does not decode go, with
-    their raw bytes, to ``quarantine``. A replayed batch replaces its own output.
+    so far. Both outputs lie in one folder for each ``key_range``, the key without
+    its last ``range_digits`` digits, and a batch opens only the folders of its own
+    ranges. Good rows go to ``good``; records whose payload does not decode go,
+    with their raw bytes, to ``quarantine``. A replayed batch replaces its own
+    output. ``on_batch`` gets the good rows of each batch, each record once; it must
+    replace what it wrote for the same batch id before.
     """
     spark = records.sparkSession
-    key_range = F.expr(f"concat('r', substring({key}, 1, greatest(length({key}) - {range_digits}, 0)))")
-    stored = f"{key} string, batch_id long, key_range string"
+    prefix = F.expr(f"substring({key}, 1, greatest(length({key}) - {range_digits}, 0))")
+    key_range = F.concat(F.lit("r"), F.coalesce(F.regexp_replace(prefix, "[^0-9]", "_"), F.lit("")))
     source = [key, "shard_id", "partition_key", arrival]
     outputs = {good: [*source, "idtemp", "type", "reading", "event_ts", "in_range"], quarantine: [*source, "data"]}
     for path, columns in outputs.items():
         # An empty first folder, so that the first batch has something to read.
         empty = spark.createDataFrame([], decode_payloads(records).select(*columns).schema)
-        empty.write.mode("ignore").parquet(f"{path}/batch_id=-1/key_range=r")
+        empty.write.mode("ignore").parquet(f"{path}/key_range=r/batch_id=-1")
 
     def write(batch: DataFrame, batch_id: int) -> None:
         batch = batch.dropDuplicates([key]).withColumn("key_range", key_range).persist()
-        session = batch.sparkSession
-        seen = session.read.schema(stored).parquet(good).unionByName(session.read.schema(stored).parquet(quarantine))
-        seen = (seen.where(F.col("batch_id") != batch_id)
-                .join(batch.select("key_range").distinct(), "key_range", "left_semi").select(key))
-        fresh = decode_payloads(batch.join(seen, key, "left_anti")).persist()
-        (fresh.where("valid").select(*outputs[good], "key_range")
-              .write.mode("overwrite").partitionBy("key_range").parquet(f"{good}/batch_id={batch_id}"))
-        (fresh.where(~F.col("valid")).select(*outputs[quarantine], "key_range")
-              .write.mode("overwrite").partitionBy("key_range").parquet(f"{quarantine}/batch_id={batch_id}"))
+        ranges = [r.key_range for r in batch.select("key_range").distinct().collect()]
+        seen = stored_keys(batch.sparkSession, good, key, ranges).unionByName(
+            stored_keys(batch.sparkSession, quarantine, key, ranges)).where(F.col("batch_id") != batch_id)
+        fresh = decode_payloads(batch.join(seen, key, "left_anti")).withColumn("batch_id", F.lit(batch_id)).persist()
+        for path, rows in ((good, fresh.where("valid")), (quarantine, fresh.where("NOT valid"))):
+            (rows.select(*outputs[path], "key_range", "batch_id").write.mode("overwrite")
+                 .option("partitionOverwriteMode", "dynamic").partitionBy("key_range", "batch_id").parquet(path))
+        if on_batch is not None:
+            on_batch(fresh.where("valid").select(*outputs[good]), batch_id)
         fresh.unpersist()
         batch.unpersist()
 
     run_available(records, checkpoint, "append", write)
 
 
+def hourly_parts(readings: DataFrame) -> DataFrame:
+    """Sums of some readings per hour of measurement and type, which can be added to those of others."""
+    return readings.groupBy(F.window("event_ts", "1 hour").start.alias("hour_start"), "type").agg(
+        F.count("*").alias("n"), F.sum("reading").alias("total"), F.min("reading").alias("min_reading"),
+        F.max("reading").alias("max_reading"), F.count_if(~F.col("in_range")).alias("n_out_of_range"))
+
+
+def merge_hours(parts: DataFrame) -> DataFrame:
+    """One row per hour and type from the parts of any number of batches."""
+    return parts.groupBy("hour_start", "type").agg(
+        F.sum("n").alias("n"), (F.sum("total") / F.sum("n")).alias("mean_reading"),
+        F.min("min_reading").alias("min_reading"), F.max("max_reading").alias("max_reading"),
+        F.sum("n_out_of_range").alias("n_out_of_range"))
+
+
+def summarise_record_log(records: DataFrame, base: str, checkpoint: str) -> DataFrame:
+    """Decode what has arrived of a record log and return the hourly summary of all records so far.
+
+    Every batch stores its own hourly sums under ``<base>/hours``, so a record that comes
+    late still counts in the hour it was measured, and earlier records aren't read again.
+    Readings and quarantined records lie in ``<base>/good`` and ``<base>/quarantine``."""
+    write = batch_writer(f"{base}/hours")
+    decode_record_log(records, f"{base}/good", f"{base}/quarantine", checkpoint,
+                      on_batch=lambda rows, batch_id: write(hourly_parts(rows), batch_id))
+    return merge_hours(records.sparkSession.read.parquet(f"{base}/hours"))
+
+
 def telemetry_records(feeds: dict[str, tuple[str, DataFrame]]) -> DataFrame:
     """Several reading feeds as one keyed stream of JSON records.
 

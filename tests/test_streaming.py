@@ -72,6 +72,59 @@ def test_decode_payloads_flags(spark):
     assert got["4"] == (True, 1.5, False)
 
 
+def test_broken_payloads_go_to_quarantine_and_the_stream_goes_on(spark, tmp_path):
+    # Made-up sensor payloads, most of them deliberately broken.
+    import datetime as dt
+    payload = '{"idtemp": "0-1", "data": "%s", "type": "temperature", "timestamp": "%s"}'
+    good = payload % ("21.5", "2024-02-29 00:00:01.25")
+    bad = [payload % ("21.5", "2024-02-31 00:00:01"), payload % ("21.5", "2024-02-01 25:00:01"),
+           good.replace('"21.5"', "21.5"), good.replace('"0-1"', '{"a": "b"}'), good.replace('"0-1"', "null"),
+           good + " x", good + good, good + "]", good + "} {", good + ", 1", f"[{good}]", good[:-3], "", "null", '"text"']
+    raw = [good.encode(), (" " + good + "\n").encode(), *(b.encode() for b in bad), good.encode().replace(b"0-1", b"0-\xff"), None]
+    rows = [(f"{k:012d}", "s1", "01", dt.datetime(2024, 3, 1), data) for k, data in enumerate(raw)]
+    src, out, quarantine, ck = (str(tmp_path / x) for x in ("in", "good", "bad", "ck"))
+    _records(spark, rows, src)
+    S.decode_record_log(S.stream_files(spark, "parquet", src, spark.read.parquet(src).schema), out, quarantine, ck)
+    decoded = spark.read.parquet(out).collect()
+    assert sorted(int(r.sequence_number) for r in decoded) == [0, 1]
+    assert {(r.reading, r.event_ts) for r in decoded} == {(21.5, dt.datetime(2024, 2, 29, 0, 0, 1, 250_000))}
+    kept = {int(r.sequence_number): r.data for r in spark.read.parquet(quarantine).collect()}
+    assert kept == dict(enumerate(raw[2:], 2))
+
+
+def _reading(number, event, value="21"):
+    # Made-up sensor record.
+    import datetime as dt
+    data = f'{{"idtemp": "1", "data": "{value}", "type": "temperature", "timestamp": "{event}"}}'
+    return f"{number:012d}", "s1", "01", dt.datetime(2024, 3, 1), data.encode()
+
+
+def test_a_batch_opens_only_its_own_key_ranges(spark, tmp_path):
+    src, good, bad, ck = (str(tmp_path / x) for x in ("in", "good", "bad", "ck"))
+    at = "2024-03-01 00:00:00"
+    for rows in ([_reading(5, at), _reading(7_000_005, at)], [_reading(5, at), _reading(6, at), _reading(9_000_000, at)]):
+        spark.createDataFrame(rows, "sequence_number string, shard_id string, partition_key string, "
+                                    "arrival_ts timestamp_ntz, data binary").write.mode("append").parquet(src)
+        S.decode_record_log(S.stream_files(spark, "parquet", src, spark.read.parquet(src).schema), good, bad, ck)
+        # A file that can't be read, in a range that the next batch doesn't touch.
+        with open(f"{good}/key_range=r000007/batch_id=0/part-broken.parquet", "wb") as file:
+            file.write(b"no parquet")
+    stored = S.stored_keys(spark, good, "sequence_number", ["000000", "r000000", "r000009", "r000123"])
+    assert sorted((int(r.sequence_number), r.batch_id) for r in stored.collect()) == [(5, 0), (6, 1), (9_000_000, 1)]
+
+
+def test_late_readings_count_in_their_own_hour_once(spark, tmp_path):
+    src, base, ck = (str(tmp_path / x) for x in ("in", "out", "ck"))
+    arrivals = [[_reading(1, "2024-03-01 10:59:59.9"), _reading(2, "2024-03-01 11:00:00", "30")],
+                [_reading(3, "2024-03-01 10:00:00", "24"), _reading(1, "2024-03-01 10:59:59.9")], []]
+    for rows in arrivals:
+        spark.createDataFrame(rows, "sequence_number string, shard_id string, partition_key string, "
+                                    "arrival_ts timestamp_ntz, data binary").write.mode("append").parquet(src)
+        hours = S.summarise_record_log(S.stream_files(spark, "parquet", src, spark.read.parquet(src).schema), base, ck)
+    got = sorted((r.hour_start.hour, *tuple(r)[1:]) for r in hours.collect())
+    assert got == [(10, "temperature", 2, 22.5, 21.0, 24.0, 0), (11, "temperature", 1, 30.0, 30.0, 30.0, 1)]
+
+
 def test_select_shards_and_start(spark):
     df = spark.createDataFrame([("9", "s1"), ("10", "s1"), ("11", "s2")], "sequence_number string, shard_id string")
     out = sorted(r[0] for r in S.select_shards(df, ["s1"], "9").collect())
