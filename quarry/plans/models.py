@@ -282,8 +282,7 @@ def cv_tournament(spark: SparkSession, table: DataFrame, folds: int = 10, parall
     results = {"linear_regression": cross_validated_r2(m, MODEL_FEATURES, LABEL, "fold")}
 
     train_rep, queries = _fold_scaled(m, folds)
-    knn = knn_mean(train_rep, queries.drop(LABEL), MODEL_FEATURES, LABEL, "parcelid", 5, group="g",
-                   block=("latitude", "longitude"))
+    knn = knn_mean(train_rep, queries.drop(LABEL), MODEL_FEATURES, LABEL, "parcelid", 5, group="g")
     results["knn"] = _fold_r2(knn.join(queries.select("g", "parcelid", LABEL), ["g", "parcelid"]))
 
     def forest(f):

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quarry.ml.features import contiguous_folds, fit_unit_variance, fit_zscore, hash_split
-from quarry.ml.knn import knn_mean
+from quarry.ml.knn import BoxTree, knn_mean, nearest
 from quarry.plans import models as MD
 from quarry.plans.parcels import MODEL_FEATURES, model_table
 from tests.sqlcheck import assert_same, duck
@@ -184,13 +184,42 @@ def test_knn_dense_spot_matches_brute_force(spark):
                                   "id long, a double, b double, v double")
     qs = np.vstack([rng.normal(scale=1e-4, size=(10, 2)), rng.uniform(-10, 10, size=(10, 2))])
     q = spark.createDataFrame([(5000 + i, float(a), float(b)) for i, (a, b) in enumerate(qs)], "id long, a double, b double")
-    got = {r["id"]: r["prediction"] for r in knn_mean(train, q, ["a", "b"], "v", "id", k=5, max_per_cell=64).collect()}
+    got = {r["id"]: r["prediction"] for r in knn_mean(train, q, ["a", "b"], "v", "id", k=5, box_rows=64).collect()}
     for i, p in enumerate(qs):
         d = ((pts - p) ** 2).sum(1)
         order = np.lexsort((np.arange(len(pts)), d))[:5]
         assert got[5000 + i] == pytest.approx(lab[order].mean(), abs=1e-12)
 
 
+@pytest.mark.parametrize("box_rows", [40, 20_000])
+def test_knn_in_groups_equals_all_pairs(spark, box_rows):
+    """Five features, ties at whole-number places, groups of very different size and one without training rows."""
+    rng = np.random.default_rng(5)
+    pts = rng.integers(0, 6, size=(1_500, 5)).astype(float)
+    pts[::3] = rng.normal(size=(500, 5))
+    group, lab = np.where(np.arange(1_500) < 1_490, rng.integers(0, 2, 1_500), 2), rng.normal(size=1_500)
+    schema = "g int, id long, a double, b double, c double, d double, e double, v double"
+    train = spark.createDataFrame([(int(g), i, *map(float, p), float(v)) for i, (g, p, v) in enumerate(zip(group, pts, lab))], schema)
+    asked = [(int(g), 9_000 + i, *map(float, p), None) for i, (g, p) in enumerate(zip(rng.integers(0, 4, 200), pts[rng.integers(0, 1_500, 200)]))]
+    out = knn_mean(train, spark.createDataFrame(asked, schema), list("abcde"), "v", "id", k=12, group="g", box_rows=box_rows)
+    got = {r.id: (r.g, r.prediction) for r in out.collect()}
+    assert len(got) == 200
+    for g, i, *x, _ in asked:
+        own = np.flatnonzero(group == g)
+        order = np.lexsort((own, ((pts[own] - x) ** 2).sum(1)))[:12]
+        assert got[i] == (g, pytest.approx(lab[own[order]].mean()) if len(own) else None)
+
+
+def test_knn_compares_few_pairs():
+    """Four times the rows and queries may take four times the comparisons and some more, not sixteen times."""
+    def compared(n):
+        rng = np.random.default_rng(n)
+        points, x = rng.normal(size=(n, 5)), rng.normal(size=(n // 10, 5))
+        return nearest(x, np.full(len(x), np.inf), points, np.arange(n), 5, BoxTree(points, 32))[3]
+    small, large = compared(10_000), compared(40_000)
+    assert large < 7 * small and large < 0.1 * 40_000 * 4_000
+
+
 def test_boosting_starts_from_the_mean_and_takes_a_tenth_of_each_tree(spark):
     from quarry.ml.boosting import fit_boosted_trees
     # One split explains the label whole, so each round leaves nine tenths of the error.
