@@ -2,15 +2,21 @@
 
 pandas-on-Spark frames keep the pandas API while the data stays distributed;
 ``index_col`` names the column that becomes the index. Only
-:func:`to_local` brings rows to the driver, and it requires a row bound.
+:func:`to_local` brings rows to the driver, and it requires a row bound. Whole
+numbers stay whole beside nulls in all of them.
 """
 
 from __future__ import annotations
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 
+# Local column types that can hold a null beside whole numbers.
+_WHOLE = {pa.int64(): pd.Int64Dtype(), pa.int32(): pd.Int32Dtype(), pa.int16(): pd.Int16Dtype(), pa.int8(): pd.Int8Dtype()}
+
+
 def to_pandas_on_spark(df: DataFrame, index_col: str | None = None):
     """A distributed pandas-API view of ``df``, indexed by ``index_col``."""
     return df.pandas_api(index_col=index_col)
@@ -28,7 +34,7 @@ def from_local(spark: SparkSession, pdf: pd.DataFrame) -> DataFrame:
 
 def to_local(df: DataFrame, max_rows: int) -> pd.DataFrame:
     """At most ``max_rows`` rows as a local pandas frame; raises if there are more."""
-    head = df.limit(max_rows + 1).toPandas()
+    head = df.limit(max_rows + 1).toArrow().to_pandas(types_mapper=_WHOLE.get)
     if len(head) > max_rows:
         raise ValueError(f"more than {max_rows} rows; keep the frame distributed")
     return head

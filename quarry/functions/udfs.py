@@ -10,7 +10,7 @@ from __future__ import annotations
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, LongType
+from pyspark.sql.types import DataType, LongType, StringType
 
 
 def _square_long_udf():
@@ -26,6 +26,23 @@ def _square_long_udf():
 square_long = _square_long_udf()
 
 
+def _plain_text_udf():
+    def plain(s: pd.Series) -> pd.Series:
+        from unicodedata import category, normalize
+
+        def bare(text):
+            if text is None:
+                return None
+            kept = text if text.isascii() else "".join(c for c in normalize("NFD", text) if category(c) != "Mn")
+            return " ".join(kept.lower().split())
+        return s.map(bare)
+    return F.pandas_udf(plain, StringType())
+
+
+# Text in lower case without accents, each run of white space one space and none at the ends; null stays null.
+plain_text = _plain_text_udf()
+
+
 def register_sql(spark: SparkSession, name: str, fn=square_long) -> None:
     """Make a vectorised UDF callable from SQL under ``name``."""
     spark.udf.register(name, fn)

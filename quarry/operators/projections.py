@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
-def apply_mapping(df: DataFrame, mapping: list[tuple[str, str, str, str]]) -> DataFrame:
+def apply_mapping(df: DataFrame, mapping: list[tuple[str, str, str]]) -> DataFrame:
     """Select, rename and cast in one projection; columns not listed are dropped.
 
-    Each entry is ``(source, source_type, target, target_type)``.
+    Each entry is ``(source, target, target_type)``.
     """
-    return df.select(*[F.col(f"`{src}`").cast(dst_type).alias(dst) for src, _, dst, dst_type in mapping])
+    return df.select(*[F.col(f"`{src}`").cast(dst_type).alias(dst) for src, dst, dst_type in mapping])
 
 
 def union_by_name(frames: list[DataFrame]) -> DataFrame:

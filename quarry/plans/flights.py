@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quarry.functions.pandas_bridge import to_pandas_on_spark, to_spark
 from quarry.sources.tables import read_table
 
 
@@ -67,3 +68,24 @@ SELECT origin_country_name, dest_country_name, CAST(SUM("count") AS BIGINT) AS t
        COUNT(DISTINCT source_file) AS n_files
 FROM flight_counts GROUP BY 1, 2
 """
+
+
+YEAR_FILES = {f"y{year}": f"{year}-summary.json" for year in range(2010, 2016)}
+
+
+def flights_by_year(flights: DataFrame, files: dict[str, str] = YEAR_FILES):
+    """Flights per destination, a column for each summary file, as a pandas-on-Spark frame indexed by destination.
+
+    A destination without a count in a file has null there; whole numbers stay whole."""
+    wide = flights.groupBy("dest_country_name").pivot("source_file", list(files.values())).agg(F.sum("count"))
+    return to_pandas_on_spark(wide.withColumnsRenamed({file: name for name, file in files.items()}), "dest_country_name")
+
+
+def destination_year_table(spark: SparkSession, root: str) -> DataFrame:
+    """The frame of :func:`flights_by_year` taken back as a table."""
+    return to_spark(flights_by_year(read_table(spark, root, "flight_counts")), "dest_country_name")
+
+
+DESTINATION_YEAR_TABLE_SQL = "SELECT dest_country_name, " + ", ".join(
+    f"CAST(SUM(count) FILTER (source_file = '{file}') AS BIGINT) AS {name}" for name, file in YEAR_FILES.items()
+) + " FROM flight_counts GROUP BY 1"

@@ -11,6 +11,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,8 +22,10 @@ from quarry.ml.features import contiguous_folds, fit_unit_variance, fit_zscore,
 from quarry.ml.knn import knn_mean
 from quarry.ml.linear import coefficients, cross_validated_r2, fit_least_squares, model_summary
 from quarry.operators.profiling import describe
+from quarry.operators.projections import union_all
 from quarry.plans.parcels import LABEL, MODEL_FEATURES, model_table
 from quarry.session import work_path
+from quarry.sources.tables import read_table
 
 # DuckDB form of the parcel model table, shared by the SQL checks below.
 MODEL_TABLE_SQL = """
@@ -83,7 +86,6 @@ FEATURE_SCALE_ZSCORE_SQL = MODEL_TABLE_SQL + "SELECT parcelid, " + ", ".join(
 
 def linear_regression_fit(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Least-squares coefficients of log error on the five features, from the saved-and-reloaded model."""
-    from pyspark.ml import PipelineModel
     target = path or work_path(spark, "linear_model")
     fit_least_squares(model_table(spark, root), MODEL_FEATURES, LABEL).write().overwrite().save(target)
     loaded = PipelineModel.load(target)
@@ -117,6 +119,18 @@ def cross_validate_linear(spark: SparkSession, root: str, folds: int = 10) -> Da
     return spark.createDataFrame(rows, "fold int, r2 double")
 
 
+def unsold_parcel_estimates(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """Log error of every parcel never sold, estimated by the saved least-squares model of all sold ones.
+
+    The final fit stacks the staged train and test rows, so how they were split doesn't matter."""
+    target = path or work_path(spark, "unsold_parcels")
+    staged = stage_split(_split_model_table(spark, root, 0.25), f"{target}/split")
+    sold = union_all(staged.where("split = 'train'"), staged.where("split = 'test'"))
+    fit_least_squares(sold, MODEL_FEATURES, LABEL, prediction="predicted").write().overwrite().save(f"{target}/model")
+    unsold = read_table(spark, root, "properties").join(read_table(spark, root, "parcel_sales"), "parcelid", "left_anti")
+    return PipelineModel.load(f"{target}/model").transform(unsold).select("parcelid", "predicted")
+
+
 # ---------------------------------------------------------------------------
 # Trees and boosting
 

@@ -14,6 +14,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType, Dou
 
 from quarry.functions.money import money_total
 from quarry.operators.profiling import word_count
+from quarry.operators.projections import sql_over_views
 from quarry.sinks.files import write_parquet, write_text_lines
 from quarry.sources.tables import read_table
 
@@ -56,6 +57,43 @@ def lake_zones(spark: SparkSession, landing: str, processing: str, curated: str,
     return spark.read.parquet(curated)
 
 
+PRACTICE_COST_TREND = """
+WITH monthly AS (
+  SELECT practice, period, SUM(CAST(act_cost AS DECIMAL(18, 2))) AS cost,
+         IF(length(period) = 6 AND period RLIKE '^[0-9]{4}(0[1-9]|1[0-2])$',
+            12 * CAST(left(period, 4) AS INT) + CAST(right(period, 2) AS INT), NULL) AS month
+  FROM processed_prescriptions GROUP BY practice, period),
+beside AS (
+  SELECT *, IF(LAG(month) OVER by_month = month - 1, LAG(cost) OVER by_month, NULL) AS previous
+  FROM monthly WINDOW by_month AS (PARTITION BY practice ORDER BY month))
+SELECT practice, period, CAST(cost AS DOUBLE) AS cost, CAST(previous AS DOUBLE) AS previous_cost,
+       CAST(cost - previous AS DOUBLE) AS change
+FROM beside
+"""
+
+
+def practice_cost_trend(spark: SparkSession, processing: str, curated: str) -> DataFrame:
+    """Each practice's actual cost per month beside the calendar month before, published to the curated zone.
+
+    The rows of the processing zone are open to SQL as ``processed_prescriptions``. Costs are exact to the cent.
+    A month without rows leaves a gap: no earlier month takes its place. A period that
+    isn't ``yyyyMM`` has no month before or after it."""
+    trend = sql_over_views(spark, PRACTICE_COST_TREND, processed_prescriptions=spark.read.parquet(processing))
+    write_parquet(trend, curated)
+    return spark.read.parquet(curated)
+
+
+PRACTICE_COST_TREND_SQL = """
+WITH monthly AS (
+  SELECT practice, period, SUM(CAST(act_cost AS DECIMAL(18, 2))) AS cost,
+         CASE WHEN regexp_full_match(period, '[0-9]{4}(0[1-9]|1[0-2])') THEN strptime(period, '%Y%m') END AS month
+  FROM prescriptions GROUP BY practice, period)
+SELECT m.practice, m.period, CAST(m.cost AS DOUBLE) AS cost, CAST(b.cost AS DOUBLE) AS previous_cost,
+       CAST(m.cost - b.cost AS DOUBLE) AS change
+FROM monthly m LEFT JOIN monthly b ON b.practice = m.practice AND b.month = m.month - INTERVAL 1 MONTH
+"""
+
+
 def high_cost_prescriptions(spark: SparkSession, root: str, threshold: float = 100) -> DataFrame:
     """Prescription rows flagged by ``act_cost > threshold``, keeping only flagged rows."""
     flagged = read_table(spark, root, "prescriptions").withColumn("high_cost", F.col("act_cost") > threshold)

@@ -84,6 +84,20 @@ def test_split_is_repeatable_and_near_share(spark, sf):
     assert c == a
 
 
+@pytest.mark.parametrize("which", ["sf", "odd"])
+def test_unsold_parcels_equal_the_closed_form(spark, request, which, tmp_path):
+    root = request.getfixturevalue(which)
+    got = {r.parcelid: r.predicted for r in MD.unsold_parcel_estimates(spark, root, str(tmp_path)).collect()}
+    sold = _model_rows(root)
+    b = _ols(np.array([r[1:6] for r in sold]), np.array([r[6] for r in sold]))
+    properties = duck(root).sql("SELECT parcelid, bathroomcnt, bedroomcnt, latitude, longitude, rawcensustractandblock "
+                                "FROM properties").fetchall()
+    assert set(got) == {r[0] for r in properties} - {r[0] for r in sold} and len(got) > 50
+    for parcel, *x in properties:
+        if parcel in got:
+            assert got[parcel] == pytest.approx(b[0] + np.dot(b[1:], x), abs=1e-6)
+
+
 def test_knn_ties_and_small_training(spark):
     # Made-up points: four training rows at equal distance from the query.
     train = spark.createDataFrame([(1, 1.0, 0.0, 10.0), (2, -1.0, 0.0, 20.0), (3, 0.0, 1.0, 30.0),

@@ -23,7 +23,7 @@ from quarry.sources.jdbc import jdbc_replace, read_jdbc
 
 def test_apply_mapping_selects_renames_casts(spark):
     df = spark.createDataFrame([("1", "2.5", "x")], "a string, b string, c string")
-    out = apply_mapping(df, [("a", "string", "id", "bigint"), ("b", "string", "price", "double")])
+    out = apply_mapping(df, [("a", "id", "bigint"), ("b", "price", "double")])
     assert out.columns == ["id", "price"] and out.first() == (1, 2.5)
 
 
