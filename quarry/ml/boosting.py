@@ -23,7 +23,7 @@ from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegre
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.ml.features import spread
+from quarry.ml.features import training_frame
 from quarry.session import checkpoint_root
 
 # Weight given to a round that fit the training rows exactly (beta = 0).
@@ -101,11 +101,15 @@ class BoostedTrees:
 
 
 def fit_boosted_trees(train: DataFrame, features: list[str], label: str, rounds: int = 100, depth: int = 3,
-                      rate: float = 0.1, max_bins: int = 32, seed: int = 7, checkpoint_every: int = 10) -> BoostedTrees:
-    """Start from the label's mean; each round fits a tree to what is left and takes ``rate`` of it."""
+                      rate: float = 0.1, max_bins: int = 32, seed: int = 7, checkpoint_every: int = 10,
+                      partitions: int | None = None) -> BoostedTrees:
+    """Start from the label's mean; each round fits a tree to what is left and takes ``rate`` of it.
+
+    ``partitions`` as in :func:`quarry.ml.features.training_frame`."""
     checkpoint_root(train.sparkSession)
+    train = training_frame(train, partitions)
     start = float(train.agg(F.avg(label)).first()[0])
-    data = (VectorAssembler(inputCols=features, outputCol="_fv").transform(spread(train))
+    data = (VectorAssembler(inputCols=features, outputCol="_fv").transform(train)
             .select("_fv", (F.col(label).cast("double") - start).alias("_rest")).checkpoint())
     model = BoostedTrees(features, start, rate)
     learner = DecisionTreeRegressor(featuresCol="_fv", labelCol="_rest", maxDepth=depth, maxBins=max_bins, seed=seed,
@@ -122,12 +126,15 @@ def fit_boosted_trees(train: DataFrame, features: list[str], label: str, rounds:
 
 
 def fit_adaboost_r2(train: DataFrame, features: list[str], label: str, rounds: int = 50, depth: int = 3,
-                    max_bins: int = 32, seed: int = 7, checkpoint_every: int = 5) -> AdaBoostR2Model:
-    """Fit up to ``rounds`` weighted trees; stop before a round with ``e >= 0.5`` and after ``e = 0``."""
-    spark = train.sparkSession
-    checkpoint_root(spark)
+                    max_bins: int = 32, seed: int = 7, checkpoint_every: int = 5,
+                    partitions: int | None = None) -> AdaBoostR2Model:
+    """Fit up to ``rounds`` weighted trees; stop before a round with ``e >= 0.5`` and after ``e = 0``.
+
+    ``partitions`` as in :func:`quarry.ml.features.training_frame`."""
+    checkpoint_root(train.sparkSession)
+    train = training_frame(train, partitions)
     n = train.count()
-    data = (VectorAssembler(inputCols=features, outputCol="_fv").transform(spread(train))
+    data = (VectorAssembler(inputCols=features, outputCol="_fv").transform(train)
             .select("_fv", F.col(label).cast("double").alias("_y"), F.lit(1.0 / max(n, 1)).alias("_w")))
     data = data.checkpoint()
     model = AdaBoostR2Model(features)

@@ -69,9 +69,9 @@ def sparse_columns(df: DataFrame, limit: float = 0.6) -> DataFrame:
 
 def drop_sparse_columns(df: DataFrame, limit: float = 0.6) -> tuple[DataFrame, DataFrame]:
     """The report of :func:`sparse_columns` and ``df`` without the dropped columns."""
-    report = sparse_columns(df, limit).cache()
-    dropped = [r["column_name"] for r in report.where("dropped").select("column_name").collect()]
-    return report, df.drop(*dropped)
+    report = sparse_columns(df, limit)
+    rows = report.collect()
+    return df.sparkSession.createDataFrame(rows, report.schema), df.drop(*[r.column_name for r in rows if r.dropped])
 
 
 @dataclass
@@ -101,14 +101,18 @@ class ModeImputerModel:
 
 
 def fit_modes(df: DataFrame, cols: list[str] | None = None) -> ModeImputerModel:
-    """Most frequent non-missing value per column; ties go to the smallest value.
+    """Most frequent non-missing value of each column with gaps; ties go to the smallest value.
 
+    Name ``cols`` to learn values for complete columns too, for scoring data that may lack them.
     All columns are stacked into (column, value) pairs and counted in one
     shuffled aggregate, then reduced to one winner per column with a
     ``min`` over ``(-count, value)``. No column's values are gathered in
     one task. Numbers compare as numbers, text by byte order.
     """
-    cols = cols or df.columns
+    if cols is None:
+        cols = [r.column_name for r in null_counts(df).where("null_count > 0").select("column_name").collect()]
+    if not cols:
+        return ModeImputerModel({})
     pairs = []
     for i, c in enumerate(cols):
         dtype = df.schema[c].dataType

@@ -4,7 +4,8 @@ All jobs start from the parcel model table (each sold parcel with its
 earliest sale; five features; label ``logerror``). Training data is never
 collected: fits are MLlib jobs or aggregates, and only coefficients,
 metrics and per-fold sufficient statistics reach the driver. Inputs reused
-by several fits are persisted once and released afterwards.
+by several fits are stored and persisted once and released afterwards. ``partitions``
+sets how many partitions train a model; by default it follows from the rows.
 """
 
 from __future__ import annotations
@@ -18,7 +19,8 @@ from pyspark.sql import functions as F
 from quarry.ml import trees as T
 from quarry.ml.boosting import AdaBoostR2Model, BoostedTrees, fit_adaboost_r2, fit_boosted_trees
 from quarry.ml.evaluation import regression_metrics
-from quarry.ml.features import contiguous_folds, fit_unit_variance, fit_zscore, hash_split, spread, stage_split
+from quarry.ml.features import (ScalerModel, contiguous_folds, fit_unit_variance, fit_zscore, hash_split, stage_split,
+                                training_frame)
 from quarry.ml.knn import knn_mean
 from quarry.ml.linear import coefficients, cross_validated_r2, fit_least_squares, model_summary
 from quarry.operators.profiling import describe
@@ -135,9 +137,9 @@ def unsold_parcel_estimates(spark: SparkSession, root: str, path: str | None = N
 # Trees and boosting
 
 
-def decision_tree_fit(spark: SparkSession, root: str) -> DataFrame:
+def decision_tree_fit(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
     """One regression tree grown to the depth cap: its depth, leaves and training MSE."""
-    m = spread(model_table(spark, root)).persist()
+    m = training_frame(model_table(spark, root), partitions).persist()
     model = T.decision_tree(MODEL_FEATURES, LABEL).fit(m)
     depth, leaves = T.tree_size(model)
     mse = regression_metrics(model.transform(m), LABEL, "prediction").first()["mse"]
@@ -145,9 +147,10 @@ def decision_tree_fit(spark: SparkSession, root: str) -> DataFrame:
     return spark.createDataFrame([(depth, leaves, float(mse))], "depth int, n_leaves int, train_mse double")
 
 
-def random_forest_fit(spark: SparkSession, root: str, trees: int = 100, depth: int = 10) -> DataFrame:
+def random_forest_fit(spark: SparkSession, root: str, trees: int = 100, depth: int = 10,
+                      partitions: int | None = None) -> DataFrame:
     """A forest on the training split, scored on the test split against the training-mean predictor."""
-    split = spread(_split_model_table(spark, root, 0.25)).persist()
+    split = training_frame(_split_model_table(spark, root, 0.25), partitions).persist()
     train, test = split.where("split = 'train'"), split.where("split = 'test'")
     model = T.random_forest(MODEL_FEATURES, LABEL, trees, depth).fit(train)
     mae = regression_metrics(model.transform(test), LABEL, "prediction").first()["mae"]
@@ -157,15 +160,16 @@ def random_forest_fit(spark: SparkSession, root: str, trees: int = 100, depth: i
     return spark.createDataFrame([(trees, float(mae), float(base))], "n_trees int, test_mae double, baseline_mae double")
 
 
-def gradient_boosting_fit(spark: SparkSession, root: str, rounds: int = 100) -> DataFrame:
+def gradient_boosting_fit(spark: SparkSession, root: str, rounds: int = 100, partitions: int | None = None) -> DataFrame:
     """Training MSE after each of the boosting rounds (depth-3 trees, rate 0.1)."""
-    model = fit_boosted_trees(model_table(spark, root), MODEL_FEATURES, LABEL, rounds)
+    model = fit_boosted_trees(model_table(spark, root), MODEL_FEATURES, LABEL, rounds, partitions=partitions)
     return spark.createDataFrame([(i + 1, v) for i, v in enumerate(model.train_mse)], "round int, train_mse double")
 
 
-def adaboost_r2_fit(spark: SparkSession, root: str, rounds: int = 50, path: str | None = None) -> DataFrame:
+def adaboost_r2_fit(spark: SparkSession, root: str, rounds: int = 50, path: str | None = None,
+                    partitions: int | None = None) -> DataFrame:
     """AdaBoost.R2 rounds kept: loss and beta; the ensemble is saved and reloaded with its weights."""
-    model = fit_adaboost_r2(model_table(spark, root), MODEL_FEATURES, LABEL, rounds=rounds)
+    model = fit_adaboost_r2(model_table(spark, root), MODEL_FEATURES, LABEL, rounds=rounds, partitions=partitions)
     target = path or work_path(spark, "adaboost")
     model.save(spark, target)
     loaded = AdaBoostR2Model.load(spark, target)
@@ -203,55 +207,69 @@ SELECT qid AS parcelid, avg(logerror) AS prediction FROM d WHERE r <= 5 GROUP BY
 # Model selection
 
 
-def _fit_named(name: str, train: DataFrame, features: list[str]):
+def _fit_named(name: str, train: DataFrame, features: list[str], partitions: int | None = None):
     if name == "linear_regression":
         return fit_least_squares(train, features, LABEL)
     if name == "adaboost":
-        return fit_adaboost_r2(train, features, LABEL, rounds=50, depth=3)
+        return fit_adaboost_r2(train, features, LABEL, rounds=50, depth=3, partitions=partitions)
     if name == "gradient_boosting":
-        return fit_boosted_trees(train, features, LABEL, 100, 3, 0.1)
+        return fit_boosted_trees(train, features, LABEL, 100, 3, 0.1, partitions=partitions)
     if name == "decision_tree":
         return T.decision_tree(features, LABEL).fit(train)
     if name == "random_forest":
-        return T.random_forest(features, LABEL, 100, 10).fit(train)
+        return T.random_forest(features, LABEL, 100, T.MAX_DEPTH).fit(train)
     raise ValueError(name)
 
 
+_OWN_MODELS = {"adaboost": AdaBoostR2Model, "gradient_boosting": BoostedTrees}
+
+
 def _save_model(spark: SparkSession, model, path: str) -> None:
-    if isinstance(model, (AdaBoostR2Model, BoostedTrees)):
+    if isinstance(model, tuple(_OWN_MODELS.values())):
         model.save(spark, path)
     else:
         model.write().overwrite().save(path)
 
 
+def score_with_winner(table: DataFrame, path: str) -> DataFrame:
+    """``table`` with the ``prediction`` of the model that won the tournament stored at ``path``; its features come scaled."""
+    spark = table.sparkSession
+    name = spark.read.text(f"{path}/model/winner").first().value
+    model = _OWN_MODELS[name].load(spark, f"{path}/model/{name}") if name in _OWN_MODELS \
+        else PipelineModel.load(f"{path}/model/{name}")
+    return model.transform(ScalerModel.load(spark, f"{path}/model/scaler").transform(table))
+
+
 def holdout_tournament(spark: SparkSession, table: DataFrame, path: str, test_share: float = 0.25,
-                       parallelism: int = 3) -> DataFrame:
+                       parallelism: int = 3, partitions: int | None = None) -> DataFrame:
     """Rank the five regressors by test MAE, refit the winner on all rows and save it with its scaler."""
-    staged = spread(stage_split(hash_split(table, "parcelid", test_share, 100), f"{path}/staged")).persist()
+    staged = training_frame(stage_split(hash_split(table, "parcelid", test_share, 100), f"{path}/staged"), partitions).persist()
     train_raw, test_raw = staged.where("split = 'train'"), staged.where("split = 'test'")
     scaler = fit_zscore(train_raw, MODEL_FEATURES)
     train, test = scaler.transform(train_raw).persist(), scaler.transform(test_raw).persist()
 
     def run(name):
-        model = _fit_named(name, train, MODEL_FEATURES)
+        model = _fit_named(name, train, MODEL_FEATURES, partitions)
         return regression_metrics(model.transform(test), LABEL, "prediction").first()["mae"]
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
         maes = dict(zip(HOLDOUT_MODELS, pool.map(run, HOLDOUT_MODELS)))
     winner = min(HOLDOUT_MODELS, key=lambda n: (maes[n], HOLDOUT_MODELS.index(n)))
     full_scaler = fit_zscore(staged, MODEL_FEATURES)
-    final = _fit_named(winner, full_scaler.transform(staged), MODEL_FEATURES)
+    final = _fit_named(winner, full_scaler.transform(staged), MODEL_FEATURES, partitions)
     full_scaler.save(spark, f"{path}/model/scaler")
     _save_model(spark, final, f"{path}/model/{winner}")
+    spark.createDataFrame([(winner,)], "value string").coalesce(1).write.mode("overwrite").text(f"{path}/model/winner")
     for df in (train, test, staged):
         df.unpersist()
     rows = [(n, float(maes[n]), n == winner) for n in HOLDOUT_MODELS]
     return spark.createDataFrame(rows, "model string, mae double, winner boolean")
 
 
-def holdout_model_tournament(spark: SparkSession, root: str) -> DataFrame:
+def holdout_model_tournament(spark: SparkSession, root: str, path: str | None = None,
+                             partitions: int | None = None) -> DataFrame:
     """Five regressors of parcel log error ranked by hold-out MAE; the winner refitted and saved."""
-    return holdout_tournament(spark, model_table(spark, root), work_path(spark, "holdout"))
+    return holdout_tournament(spark, model_table(spark, root), path or work_path(spark, "holdout"), partitions=partitions)
 
 
 def _fold_scaled(df: DataFrame, folds: int) -> tuple[DataFrame, DataFrame]:
@@ -290,9 +308,10 @@ def _fold_r2(pred: DataFrame, group: str = "g") -> dict:
     return {r[group]: (None if not r["sst"] else 1.0 - r["sse"] / r["sst"]) for r in rows}
 
 
-def cv_tournament(spark: SparkSession, table: DataFrame, folds: int = 10, parallelism: int = 4) -> DataFrame:
+def cv_tournament(spark: SparkSession, table: DataFrame, folds: int = 10, parallelism: int = 4,
+                  partitions: int | None = None) -> DataFrame:
     """Rank least squares, a forest and 5-NN by mean R² over contiguous folds (scaler fitted per fold)."""
-    m = spread(contiguous_folds(table, "parcelid", folds)).persist()
+    m = training_frame(contiguous_folds(table, "parcelid", folds), partitions).persist()
     results = {"linear_regression": cross_validated_r2(m, MODEL_FEATURES, LABEL, "fold")}
 
     train_rep, queries = _fold_scaled(m, folds)
@@ -318,15 +337,16 @@ def cv_tournament(spark: SparkSession, table: DataFrame, folds: int = 10, parall
     return spark.createDataFrame(rows, "model string, mean_r2 double, winner boolean")
 
 
-def cv_model_tournament(spark: SparkSession, root: str) -> DataFrame:
+def cv_model_tournament(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
     """Three regressors of parcel log error ranked by mean R² over ten contiguous folds."""
-    return cv_tournament(spark, model_table(spark, root))
+    return cv_tournament(spark, model_table(spark, root), partitions=partitions)
 
 
-def regression_report(spark: SparkSession, root: str, test_share: float = 0.3, path: str | None = None) -> DataFrame:
+def regression_report(spark: SparkSession, root: str, test_share: float = 0.3, path: str | None = None,
+                      partitions: int | None = None) -> DataFrame:
     """Profile the model table, fit a forest on a 70/30 split, save it, and report test metrics."""
     target = path or work_path(spark, "regression_report")
-    split = spread(_split_model_table(spark, root, test_share)).persist()
+    split = training_frame(_split_model_table(spark, root, test_share), partitions).persist()
     cols = MODEL_FEATURES + [LABEL]
     quart = split.agg(*[F.percentile_approx(c, [0.25, 0.5, 0.75], 10000).alias(c) for c in cols])
     q = quart.select(F.inline(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c)[0].alias("q1"),

@@ -15,6 +15,7 @@ from quarry.operators.cleaning import (drop_sparse_columns, first_per_key, fit_m
 from quarry.operators.profiling import (describe, density_grid, exact_quantiles, histogram, linear_trend,
                                         pairwise_correlation)
 from quarry.session import work_path
+from quarry.sinks.files import write_parquet
 from quarry.sources.tables import read_table
 
 # Features and label of the parcel model table.
@@ -100,7 +101,7 @@ def property_mode_impute(spark: SparkSession, root: str, model_path: str | None
     folder by default) so that scoring data is filled with the same values.
     """
     props = read_table(spark, root, "properties")
-    model = fit_modes(props, [c for c in props.columns if c != "parcelid"])
+    model = fit_modes(props)
     model.save(spark, model_path or work_path(spark, "parcel_modes"))
     return model.transform(props)
 
@@ -287,14 +288,17 @@ def prepare_features(props: DataFrame, sales: DataFrame, limit: float = 0.6) ->
     labels. ``parcelid`` is kept as the table's key. Each value-dependent
     step (which columns, which modes, which codes) is one small aggregate.
     """
-    first = earliest_sales(props, sales)
+    spark, path = props.sparkSession, work_path(props.sparkSession, "sold_parcels")
+    # The joined table is stored once; every step below that learns from the rows reads it there.
+    write_parquet(earliest_sales(props, sales), path)
+    first = spark.read.parquet(path)
     _, kept = drop_sparse_columns(first, limit)
     present = set(kept.columns)
     divisors = {c: d for c, d in {"latitude": 1e6, "longitude": 1e6, "censustractandblock": 1e12,
                                   "rawcensustractandblock": 1e6}.items() if c in present}
     diffs = {"yeardifference": ("assessmentyear", "yearbuilt")} if {"assessmentyear", "yearbuilt"} <= present else {}
     rescaled = rescale_features(kept, diffs, divisors, ["assessmentyear", "yearbuilt", "transactiondate"])
-    filled = fit_modes(rescaled, [c for c in rescaled.columns if c != "parcelid"]).transform(rescaled)
+    filled = fit_modes(rescaled).transform(rescaled)
     text_cols = [f.name for f in filled.schema.fields if f.dataType.simpleString() == "string"]
     for c in text_cols:
         filled = encode_labels(fit_land_use_codes(filled, c), filled, c).drop(c)

@@ -12,8 +12,3 @@ def table_path(root: str, name: str) -> str:
 def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Columnar scan of ``<root>/<name>.parquet``; filters and projections push down."""
     return spark.read.parquet(table_path(root, name))
-
-
-def id_range(spark: SparkSession, start: int, end: int) -> DataFrame:
-    """Half-open integer sequence ``[start, end)`` as column ``id``."""
-    return spark.range(start, end)

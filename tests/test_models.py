@@ -82,6 +82,18 @@ def test_split_is_repeatable_and_near_share(spark, sf):
     m = model_table(spark, sf).repartition(7)
     c = {r["parcelid"]: r["split"] for r in hash_split(m, "parcelid", 0.25, 100).collect()}
     assert c == a
+    assert 0.2 < sum(v == "test" for v in a.values()) / len(a) < 0.3
+    tenth = hash_split(spark.range(20_000), "id", 0.1).where("split = 'test'").count()
+    assert 1_800 < tenth < 2_200
+
+
+def test_large_tables_train_on_more_partitions(spark, monkeypatch):
+    from quarry.ml import features
+    assert features.training_frame(spark.range(100)).rdd.getNumPartitions() == 4
+    assert features.training_frame(spark.range(100), 9).rdd.getNumPartitions() == 9
+    monkeypatch.setattr(features, "PARTITION_ROWS", 10)
+    frame = features.training_frame(spark.range(100))
+    assert frame.rdd.getNumPartitions() == 11 and frame.count() == 100
 
 
 @pytest.mark.parametrize("which", ["sf", "odd"])
@@ -122,8 +134,8 @@ def test_trees_and_boosting_invariants(spark, sf):
         assert 0 <= r["avg_loss"] < 0.5 and r["beta"] == pytest.approx(r["avg_loss"] / (1 - r["avg_loss"]), abs=1e-9)
 
 
-def test_holdout_tournament(spark, sf):
-    rows = {r["model"]: r for r in MD.holdout_model_tournament(spark, sf).collect()}
+def test_holdout_tournament(spark, sf, tmp_path):
+    rows = {r["model"]: r for r in MD.holdout_model_tournament(spark, sf, str(tmp_path)).collect()}
     assert set(rows) == set(MD.HOLDOUT_MODELS)
     assert sum(r["winner"] for r in rows.values()) == 1
     assert all(r["mae"] >= 0 and np.isfinite(r["mae"]) for r in rows.values())
@@ -134,6 +146,10 @@ def test_holdout_tournament(spark, sf):
     b = _ols(np.array([r[1:6] for r in tr]), np.array([r[6] for r in tr]))
     pred = np.column_stack([np.ones(len(te)), np.array([r[1:6] for r in te])]) @ b
     assert rows["linear_regression"]["mae"] == pytest.approx(np.mean(np.abs(np.array([r[6] for r in te]) - pred)), abs=1e-6)
+    # The stored winner has learnt all rows, so it errs no more on them than it did on the test rows before.
+    scored = MD.score_with_winner(model_table(spark, sf), str(tmp_path)).select("logerror", "prediction").collect()
+    assert len(scored) == len(data)
+    assert np.mean([abs(r.logerror - r.prediction) for r in scored]) <= 1.05 * min(r["mae"] for r in rows.values())
 
 
 def test_cv_tournament_linear_and_knn(spark, sf):

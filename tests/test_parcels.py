@@ -103,3 +103,10 @@ def test_mode_model_round_trip(spark, tmp_path):
     again = ModeImputerModel.load(spark, str(tmp_path / "modes"))
     assert again.modes == model.modes
     assert again.transform(df).collect() == model.transform(df).collect()
+
+
+def test_only_columns_with_gaps_get_a_mode(spark):
+    df = spark.createDataFrame([(1, "a", 2.0), (2, None, float("nan")), (3, "a", 2.0)], "k long, s string, x double")
+    assert fit_modes(df).modes == {"s": "a", "x": 2.0}
+    assert fit_modes(df, ["k"]).modes == {"k": 1}
+    assert fit_modes(df.select("k")).transform(df).count() == 3

@@ -36,3 +36,8 @@ CASES = [
 def test_matches_sql(spark, request, which, fn, sql):
     root = request.getfixturevalue(which)
     assert_same(fn(spark, root), root, sql)
+
+
+def test_lines_below_list_price_come_largest_gap_first(spark, sf):
+    gaps = [r.diferenca for r in R.lines_below_list_price(spark, sf).collect()]
+    assert len(gaps) > 100 and gaps == sorted(gaps, reverse=True)
