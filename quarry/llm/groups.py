@@ -45,7 +45,7 @@ def components(edges: DataFrame) -> DataFrame:
 def linked_groups(members: DataFrame, payload: Callable[[DataFrame], DataFrame],
                   similar: Callable[[DataFrame], DataFrame],
                   close: Callable[[Column, Column], Column] | None = None, keep_marks: bool = False,
-                  known: DataFrame | None = None) -> DataFrame:
+                  known: DataFrame | None = None, fetch_late: bool = False) -> DataFrame:
     """``node`` and ``group`` of every item that is similar to another one.
 
     ``members``: ``bucket`` and ``node`` (both long). ``payload`` gets the nodes
@@ -55,7 +55,8 @@ def linked_groups(members: DataFrame, payload: Callable[[DataFrame], DataFrame],
     ``members`` also has a ``mark``; a bucket of only two items counts if their
     marks are close, which spares fetching items that met by chance.
     ``keep_marks`` stores the marks and holds every other pair to ``close`` too.
-    ``known`` has links ``a``, ``b`` found before; they count like those found here."""
+    ``known`` has links ``a``, ``b`` found before; they count like those found here.
+    ``fetch_late`` fetches items only for pairs whose marks are close, once for each round."""
     item = F.struct("node", "mark") if close else F.struct("node")
     leads = (members.groupBy("bucket").agg(F.min(item).alias("low"), F.max(item).alias("high"), F.count("*").alias("n"))
              .where("low.node != high.node"))
@@ -65,9 +66,13 @@ def linked_groups(members: DataFrame, payload: Callable[[DataFrame], DataFrame],
     marks = ["mark"] if keep_marks else []
     near = lambda a, b: close(F.col(a), F.col(b)) if keep_marks else F.lit(True)
     crowded = staged(members.select("bucket", "node", *marks).join(leads, "bucket").distinct(), "crowded")
-    items = staged(payload(crowded.select("node").distinct()), "items")
+    fetch = lambda nodes: staged(payload(nodes.distinct()), "items")
+    every = None if fetch_late else fetch(crowded.select("node"))
 
     def links(pairs: DataFrame, name: str) -> DataFrame:
+        if fetch_late:
+            pairs = staged(pairs, "pairs")
+        items = fetch(pairs.select(F.explode(F.array("a", "b")).alias("node"))) if fetch_late else every
         side = lambda s: items.select(F.col("node").alias(s), F.col("item").alias(f"item_{s}"))
         return staged(similar(pairs.join(side("b"), "b").join(side("a"), "a")).select("a", "b"), name)
 

@@ -35,6 +35,7 @@ def test_edit_distance():
     for _ in range(500):
         a, b = ("".join(draw.choice("abc") for _ in range(draw.randint(0, 12))) for _ in range(2))
         assert edits.edit_distance(a, b) == slow_distance(a, b)
+        assert all(edits.within(a, b, most) == (slow_distance(a, b) <= most) for most in (0, 1.5, 3, 6, 12))
         if a:
             assert edits.find_close(a, b)[0] == min(slow_distance(a, b[i:j]) for i in range(len(b) + 1)
                                                     for j in range(i, len(b) + 1))
