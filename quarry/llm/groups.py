@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.texts import staged
@@ -56,16 +56,24 @@ def linked_groups(members: DataFrame, payload: Callable[[DataFrame], DataFrame],
     marks are close, which spares fetching items that met by chance.
     ``keep_marks`` stores the marks and holds every other pair to ``close`` too.
     ``known`` has links ``a``, ``b`` found before; they count like those found here.
-    ``fetch_late`` fetches items only for pairs whose marks are close, once for each round."""
+    ``fetch_late`` suits items that seldom meet: it fetches them only for pairs whose marks are close."""
     item = F.struct("node", "mark") if close else F.struct("node")
-    leads = (members.groupBy("bucket").agg(F.min(item).alias("low"), F.max(item).alias("high"), F.count("*").alias("n"))
-             .where("low.node != high.node"))
+    marks = ["mark"] if keep_marks else []
+    if fetch_late:
+        # Nearly all buckets hold one item, so sending every item once is cheaper than a join with the leaders.
+        inside = Window.partitionBy("bucket")
+        leads = members.select("bucket", "node", *marks, F.min(item).over(inside).alias("low"),
+                               F.max(item).over(inside).alias("high"), F.count("*").over(inside).alias("n"))
+    else:
+        leads = members.groupBy("bucket").agg(F.min(item).alias("low"), F.max(item).alias("high"), F.count("*").alias("n"))
+    leads = leads.where("low.node != high.node")
     if close:
         leads = leads.where((F.col("n") > 2) | close(F.col("low.mark"), F.col("high.mark")))
-    leads = leads.select("bucket", F.col("low.node").alias("lead"), *([F.col("low.mark").alias("lead_mark")] if keep_marks else []))
-    marks = ["mark"] if keep_marks else []
+    lead = [F.col("low.node").alias("lead"), *([F.col("low.mark").alias("lead_mark")] if keep_marks else [])]
     near = lambda a, b: close(F.col(a), F.col(b)) if keep_marks else F.lit(True)
-    crowded = staged(members.select("bucket", "node", *marks).join(leads, "bucket").distinct(), "crowded")
+    together = (leads.select("bucket", "node", *marks, *lead) if fetch_late
+                else members.select("bucket", "node", *marks).join(leads.select("bucket", *lead), "bucket"))
+    crowded = staged(together.distinct(), "crowded")
     fetch = lambda nodes: staged(payload(nodes.distinct()), "items")
     every = None if fetch_late else fetch(crowded.select("node"))
 
