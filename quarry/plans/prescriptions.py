@@ -121,3 +121,28 @@ def drug_name_word_count(spark: SparkSession, root: str, out: str | None = None)
 DRUG_NAME_WORD_COUNT_SQL = """
 SELECT word, COUNT(*) AS n FROM (SELECT unnest(string_split(bnf_name, ' ')) AS word FROM prescriptions) GROUP BY word
 """
+
+
+def prescribing_savings(spark: SparkSession, root: str) -> DataFrame:
+    """What practices would save on each drug at its usual price, the median over all practices.
+
+    Every practice counts once in the median, whatever its quantity. Rows without cost or quantity are left out."""
+    paid = (read_table(spark, root, "prescriptions").where("act_cost IS NOT NULL AND quantity IS NOT NULL")
+            .groupBy("practice", "bnf_code").agg(F.sum("quantity").alias("quantity"), money_total("act_cost").alias("cost"))
+            .where("quantity > 0"))
+    # One row per practice and drug is left here, so the medians see few rows of even the commonest drug.
+    usual = paid.groupBy("bnf_code").agg(F.median(F.col("cost") / F.col("quantity")).alias("usual_unit_cost"))
+    saving = F.greatest(F.col("cost") - F.col("quantity") * F.col("usual_unit_cost"), F.lit(0.0))
+    return paid.join(usual, "bnf_code").select("practice", "bnf_code", "quantity", "cost", "usual_unit_cost",
+                                               saving.alias("saving"))
+
+
+PRESCRIBING_SAVINGS_SQL = """
+WITH paid AS (
+  SELECT practice, bnf_code, CAST(SUM(quantity) AS BIGINT) AS quantity,
+         CAST(SUM(CAST(act_cost AS DECIMAL(18, 2))) AS DOUBLE) AS cost
+  FROM prescriptions WHERE act_cost IS NOT NULL AND quantity IS NOT NULL GROUP BY 1, 2 HAVING SUM(quantity) > 0),
+usual AS (SELECT bnf_code, median(cost / quantity) AS usual_unit_cost FROM paid GROUP BY 1)
+SELECT practice, bnf_code, quantity, cost, usual_unit_cost, greatest(cost - quantity * usual_unit_cost, 0) AS saving
+FROM paid JOIN usual USING (bnf_code)
+"""

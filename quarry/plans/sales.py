@@ -110,3 +110,71 @@ SELECT p.a AS idproduto_a, p.b AS idproduto_b, p.n AS n_sales,
        CAST(p.n AS DOUBLE) * (SELECT COUNT(DISTINCT idvenda) FROM held) / (CAST(x.n AS DOUBLE) * y.n) AS lift
 FROM pairs p JOIN sold x ON x.idproduto = p.a JOIN sold y ON y.idproduto = p.b
 """
+
+
+def sales_by_title_held(spark: SparkSession, root: str) -> DataFrame:
+    """Sales per year and job title, each credited to the title its seller held on that day.
+
+    If a seller held several, the latest counts. Sales by an unknown seller, or one
+    without a title that day, stand under a null title."""
+    sales = read_table(spark, root, "receipts").select("idvendedor", parse_text_date("data").alias("day"), "total")
+    # One row per seller and day meets the titles, so a busy seller's sales aren't joined one by one.
+    daily = sales.where("day IS NOT NULL").groupBy("idvendedor", "day").agg(
+        F.count("*").alias("n"), F.sum(money("total")).alias("total"))
+    held = read_table(spark, root, "titles").where("from_date < to_date")
+    matching = (F.col("idvendedor") == F.col("emp_no")) & (F.col("from_date") <= F.col("day")) & (F.col("day") < F.col("to_date"))
+    titled = daily.join(held, matching, "left").groupBy("idvendedor", "day").agg(
+        F.first("n").alias("n"), F.first("total").alias("total"), F.max(F.struct("from_date", "title")).alias("last"))
+    return titled.groupBy(F.year("day").alias("ano"), F.col("last.title").alias("title")).agg(
+        F.sum("n").alias("n_sales"), F.countDistinct("idvendedor").alias("n_sellers"),
+        F.sum("total").cast("double").alias("sum_total"))
+
+
+SALES_BY_TITLE_HELD_SQL = """
+WITH dated AS (
+  SELECT idvenda, idvendedor, total, CAST(COALESCE(try_strptime(trim(data), '%Y-%m-%d'),
+                                                   try_strptime(trim(data), '%d/%m/%Y')) AS DATE) AS day FROM receipts),
+titled AS (
+  SELECT d.*, t.title, row_number() OVER (PARTITION BY d.idvenda ORDER BY t.from_date DESC NULLS LAST, t.title DESC) AS r
+  FROM dated d LEFT JOIN titles t ON t.emp_no = d.idvendedor AND t.from_date <= d.day AND d.day < t.to_date
+  WHERE d.day IS NOT NULL)
+SELECT CAST(year(day) AS INTEGER) AS ano, title, COUNT(*) AS n_sales, COUNT(DISTINCT idvendedor) AS n_sellers,
+       CAST(SUM(CAST(total AS DECIMAL(18, 2))) AS DOUBLE) AS sum_total
+FROM titled WHERE r = 1 GROUP BY 1, 2
+"""
+
+
+def shopper_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    """Per month of first purchase, the share of shoppers who buy again in each later month.
+
+    Months in which none of a cohort bought have their row too, up to the latest month of all sales."""
+    month = F.trunc(parse_text_date("data"), "month")
+    active = read_table(spark, root, "receipts").select("idcliente", month.alias("month")).where("month IS NOT NULL").distinct()
+    first = active.groupBy("idcliente").agg(F.min("month").alias("cohort_month"))
+    since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
+    bought = active.join(first, "idcliente").groupBy("cohort_month", since).agg(F.count("*").alias("n_active"))
+    # From here on there is at most a row for each pair of months.
+    last = active.agg(F.max("month")).first()[0]
+    cohorts = bought.where("months_since = 0").select("cohort_month", F.col("n_active").alias("cohort_size"))
+    until = F.months_between(F.lit(last).cast("date"), "cohort_month").cast("int")
+    every = cohorts.select("*", F.explode(F.sequence(F.lit(0), until)).alias("months_since"))
+    n_active = F.coalesce("n_active", F.lit(0))
+    return every.join(bought, ["cohort_month", "months_since"], "left").select(
+        "cohort_month", "months_since", "cohort_size", n_active.alias("n_active"),
+        (n_active / F.col("cohort_size")).alias("retention"))
+
+
+SHOPPER_COHORT_RETENTION_SQL = """
+WITH active AS (
+  SELECT DISTINCT idcliente, date_trunc('month', COALESCE(try_strptime(trim(data), '%Y-%m-%d'),
+                                                          try_strptime(trim(data), '%d/%m/%Y'))) AS month FROM receipts),
+firsts AS (SELECT idcliente, MIN(month) AS cohort FROM active WHERE month IS NOT NULL GROUP BY 1),
+sizes AS (SELECT cohort, COUNT(*) AS cohort_size FROM firsts GROUP BY 1),
+months AS (SELECT cohort, cohort_size, unnest(generate_series(cohort, (SELECT MAX(month) FROM active), INTERVAL 1 MONTH)) AS month
+           FROM sizes)
+SELECT CAST(m.cohort AS DATE) AS cohort_month, CAST(date_diff('month', m.cohort, m.month) AS INTEGER) AS months_since,
+       m.cohort_size, COUNT(a.idcliente) AS n_active, COUNT(a.idcliente) / m.cohort_size AS retention
+FROM months m LEFT JOIN (SELECT f.cohort, a.* FROM active a JOIN firsts f USING (idcliente)) a
+  ON a.cohort = m.cohort AND a.month = m.month
+GROUP BY m.cohort, m.month, m.cohort_size
+"""

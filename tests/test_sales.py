@@ -1,6 +1,6 @@
 import pytest
 
-from quarry.plans import flights, mart, sales, shoppers, staff
+from quarry.plans import flights, mart, prescriptions, sales, shoppers, staff
 from tests.sqlcheck import assert_same
 
 CASES = [
@@ -9,6 +9,9 @@ CASES = [
     (sales.products_bought_together, sales.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (mart.sales_by_year_and_status, mart.SALES_BY_YEAR_AND_STATUS_SQL),
     (staff.staff_pay_timeline, staff.STAFF_PAY_TIMELINE_SQL),
+    (sales.sales_by_title_held, sales.SALES_BY_TITLE_HELD_SQL),
+    (sales.shopper_cohort_retention, sales.SHOPPER_COHORT_RETENTION_SQL),
+    (prescriptions.prescribing_savings, prescriptions.PRESCRIBING_SAVINGS_SQL),
     (shoppers.duplicate_shoppers, shoppers.DUPLICATE_SHOPPERS_SQL),
     (flights.destination_year_table, flights.DESTINATION_YEAR_TABLE_SQL),
 ]
