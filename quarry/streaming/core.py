@@ -12,7 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -303,6 +303,38 @@ def summarise_record_log(records: DataFrame, base: str, checkpoint: str) -> Data
     return merge_hours(records.sparkSession.read.parquet(f"{base}/hours"))
 
 
+def active_slots(readings: DataFrame, seconds: int) -> DataFrame:
+    """First and last time of measurement in every slot of ``seconds`` in which a type measured something.
+
+    Times in one slot are never further apart than that, so no silence can hide inside it. The slots of
+    several batches can be put together, and their number depends on the time covered, not on the readings."""
+    return readings.groupBy("type", F.window("event_ts", f"{seconds} seconds").start.alias("slot")).agg(
+        F.min("event_ts").alias("first_ts"), F.max("event_ts").alias("last_ts"))
+
+
+def silences(slots: DataFrame, seconds: int) -> DataFrame:
+    """Stretches of more than ``seconds`` between neighbouring times of measurement of a type."""
+    merged = slots.groupBy("type", "slot").agg(F.min("first_ts").alias("silent_until"), F.max("last_ts").alias("last_ts"))
+    before = F.lag("last_ts").over(Window.partitionBy("type").orderBy("slot"))
+    found = merged.select("type", before.alias("silent_from"), "silent_until")
+    return found.where(F.col("silent_until") > F.col("silent_from") + F.expr(f"INTERVAL {seconds} SECONDS"))
+
+
+def watch_silences(records: DataFrame, base: str, checkpoint: str, seconds: int = 60) -> DataFrame:
+    """Decode what has arrived of a record log and return when each type of sensor was silent so far.
+
+    The time of measurement decides, so a late record can still split, shorten or remove a silence.
+    Every batch stores only its active slots, under ``<base>/slots_<seconds>``; earlier records aren't
+    read again, and a batch that is repeated after a stop replaces its own slots."""
+    spark, path = records.sparkSession, f"{base}/slots_{seconds}"
+    schema = "type string, slot timestamp_ntz, first_ts timestamp_ntz, last_ts timestamp_ntz"
+    spark.createDataFrame([], schema).write.mode("ignore").parquet(f"{path}/batch_id=-1")
+    write = batch_writer(path)
+    decode_record_log(records, f"{base}/good", f"{base}/quarantine", checkpoint,
+                      on_batch=lambda rows, batch_id: write(active_slots(rows, seconds), batch_id))
+    return silences(spark.read.schema(schema).parquet(path), seconds)
+
+
 def telemetry_records(feeds: dict[str, tuple[str, DataFrame]]) -> DataFrame:
     """Several reading feeds as one keyed stream of JSON records.
 

@@ -1,5 +1,6 @@
 """Stream operators on small files made up for the tests."""
 
+import datetime as dt
 import json
 import os
 
@@ -74,7 +75,6 @@ def test_decode_payloads_flags(spark):
 
 def test_broken_payloads_go_to_quarantine_and_the_stream_goes_on(spark, tmp_path):
     # Made-up sensor payloads, most of them deliberately broken.
-    import datetime as dt
     payload = '{"idtemp": "0-1", "data": "%s", "type": "temperature", "timestamp": "%s"}'
     good = payload % ("21.5", "2024-02-29 00:00:01.25")
     bad = [payload % ("21.5", "2024-02-31 00:00:01"), payload % ("21.5", "2024-02-01 25:00:01"),
@@ -94,7 +94,6 @@ def test_broken_payloads_go_to_quarantine_and_the_stream_goes_on(spark, tmp_path
 
 def _reading(number, event, value="21"):
     # Made-up sensor record.
-    import datetime as dt
     data = f'{{"idtemp": "1", "data": "{value}", "type": "temperature", "timestamp": "{event}"}}'
     return f"{number:012d}", "s1", "01", dt.datetime(2024, 3, 1), data.encode()
 
@@ -125,6 +124,28 @@ def test_late_readings_count_in_their_own_hour_once(spark, tmp_path):
     assert got == [(10, "temperature", 2, 22.5, 21.0, 24.0, 0), (11, "temperature", 1, 30.0, 30.0, 30.0, 1)]
 
 
+def test_late_readings_change_silences(spark, tmp_path):
+    src, base, ck = (str(tmp_path / x) for x in ("in", "out", "ck"))
+    day = "2024-03-01 10:"
+    # Readings made up for the test, as they arrive in four loads.
+    arrivals = [([], []),
+                (["00:00", "01:00", "05:00.5", "20:00"], [("01:00", "05:00.5"), ("05:00.5", "20:00")]),
+                (["10:00", "02:00", "20:00"], [("02:00", "05:00.5"), ("05:00.5", "10:00"), ("10:00", "20:00")]),
+                (["03:00", "04:00", "04:00.5", "21:00.000001"],
+                 [("05:00.5", "10:00"), ("10:00", "20:00"), ("20:00", "21:00.000001")])]
+    number = 0
+    for times, want in arrivals:
+        rows = [_reading(number + k, day + t) for k, t in enumerate(times)]
+        number += len(rows)
+        spark.createDataFrame(rows, "sequence_number string, shard_id string, partition_key string, "
+                                    "arrival_ts timestamp_ntz, data binary").write.mode("append").parquet(src)
+        for _ in range(2):
+            found = S.watch_silences(S.stream_files(spark, "parquet", src, spark.read.parquet(src).schema), base, ck)
+            got = sorted((r.silent_from.isoformat(" "), r.silent_until.isoformat(" ")) for r in found.collect())
+            clock = lambda t: dt.datetime.fromisoformat(day + t).isoformat(" ")
+            assert got == [(clock(a), clock(b)) for a, b in want]
+
+
 def test_select_shards_and_start(spark):
     df = spark.createDataFrame([("9", "s1"), ("10", "s1"), ("11", "s2")], "sequence_number string, shard_id string")
     out = sorted(r[0] for r in S.select_shards(df, ["s1"], "9").collect())
@@ -139,7 +160,6 @@ def _records(spark, rows, path):
 
 
 def test_decode_restart_keeps_each_record_once(spark, tmp_path):
-    import datetime as dt
     import glob
     import shutil
     good, quar, ck, land = (str(tmp_path / x) for x in ("good", "quar", "ck", "land"))
@@ -200,7 +220,6 @@ def test_write_sharded_file_count(spark, tmp_path):
 
 def test_late_records_are_kept_and_late_copies_dropped(spark, tmp_path):
     # Made-up sensor payloads.
-    import datetime as dt
     def record(number, hour):
         data = f'{{"idtemp": "{number}", "data": "21", "type": "temperature", "timestamp": "2024-03-01 00:00:00"}}'
         return f"{number:012d}", "s1", "01", dt.datetime(2024, 3, 1, hour), bytearray(data.encode())
