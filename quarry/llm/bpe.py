@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import os
 from collections.abc import Iterator
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -30,6 +31,8 @@ MAX_WORDS = 400_000
 MAX_PAIRS = 2_000_000
 #: Characters that are encoded together.
 CHUNK_CHARS = 2_000_000
+#: Words of more bytes keep their merges in a heap, so that the time doesn't grow with the square of the length.
+LONG_WORD = 200
 
 
 def byte_letters() -> dict[str, int]:
@@ -68,6 +71,8 @@ class Codec:
 
     def merged(self, word: bytes) -> list[int]:
         """The exact encoding: the merge of lowest rank first, leftmost on ties."""
+        if len(word) > LONG_WORD:
+            return self.merged_long(word)
         ids = [self.single[b] for b in word]
         rank, none = self.ranks.get, self.no_rank
         ranks = [rank(pair, none) for pair in zip(ids, ids[1:])]
@@ -81,6 +86,28 @@ class Codec:
                 ranks[k - 1] = rank((ids[k - 1], ids[k]), none)
         return ids
 
+    def merged_long(self, word: bytes) -> list[int]:
+        """The same for a long word. A merged token stands where its left part stood."""
+        ids, size, rank = [self.single[b] for b in word], len(word), self.ranks.get
+        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+        todo = [(r, k) for k, pair in enumerate(zip(ids, ids[1:])) if (r := rank(pair)) is not None]
+        heapify(todo)
+        while todo:
+            lowest, k = heappop(todo)
+            right = after[k]
+            # Either part may have been merged since with another neighbour.
+            if ids[k] is None or right == size or rank((ids[k], ids[right])) != lowest:
+                continue
+            ids[k], ids[right] = self.made[lowest], None
+            after[k] = right = after[right]
+            if right < size:
+                before[right] = k
+                if (r := rank((ids[k], ids[right]))) is not None:
+                    heappush(todo, (r, k))
+            if (left := before[k]) >= 0 and (r := rank((ids[left], ids[k]))) is not None:
+                heappush(todo, (r, left))
+        return [i for i in ids if i is not None]
+
     def longest_match(self, word: bytes) -> list[int]:
         out, at, ids, size = [], 0, self.ids, len(word)
         while at < size:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.repeats import covered, repeated_windows
+from quarry.llm.repeats import covered, repeated_windows, told_apart
 from quarry.sources.tables import read_table
 
 GRAM = 32
@@ -92,11 +92,14 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
 
     Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` (removed runs) and
     ``kept``, the remaining bytes, which may end inside a character. A null
-    text counts as empty. ``docs`` needs an integer ``doc_id``, each once, and
-    ``text``; rows without an id are left out and other columns are ignored."""
+    text counts as empty. ``docs`` needs an integer ``doc_id`` and
+    ``text``; rows without an id are left out and other columns are ignored. A
+    repeated row counts once and gets the same result each time; different
+    texts under one id count as documents that follow each other."""
     texts = docs.where("doc_id IS NOT NULL").select(
         F.col("doc_id").cast("long"), F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text"))
-    gone = repeated_windows(texts, F.col("text"), length, GRAM, classes)
+    rows, once = told_apart(texts)
+    gone = repeated_windows(once, F.col("text"), length, GRAM, classes)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,7 +116,8 @@ def remove_repeats(docs: DataFrame, length: int = 100) -> DataFrame:
                 [batch.column(0), *(pa.array(c, pa.int64()) for c in columns[:3]), pa.array(columns[3], pa.binary())],
                 ["doc_id", "n_bytes", "n_removed", "n_spans", "kept"])
 
-    return texts.join(gone, "doc_id", "left").mapInArrow(
+    places = gone.select(F.col("doc_id").alias("place"), "runs")
+    return rows.join(places, "place", "left").select("doc_id", "text", "runs").mapInArrow(
         cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept binary")
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm.texts import staged
 from quarry.llm.windows import window_runs
+from quarry.operators.windows import sequential_id
 
 #: Symbols indexed together, and symbols that are cut into runs at a time.
 SHARD_SYMBOLS = 1_500_000
@@ -108,6 +109,19 @@ def _later(shard: pa.Table, classes: Classes, window: int, kind: type) -> pa.Tab
                      "n": pa.array(count, pa.int32())})
 
 
+def told_apart(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``texts`` (``doc_id``, ``text``) with a ``place``, and each place once as ``doc_id`` with its ``text``.
+
+    Places are in the order of ids. Rows with the same id and text share a place; different texts
+    under one id have places of their own, in a fixed order."""
+    if texts.groupBy("doc_id").count().where("count > 1").isEmpty():
+        return texts.withColumn("place", F.col("doc_id")), texts
+    rows = texts.withColumn("version", F.xxhash64("text"))
+    places = sequential_id(rows.select("doc_id", "version").distinct(), ["doc_id", "version"], "place")
+    rows = staged(rows.join(places, ["doc_id", "version"]).select("doc_id", "text", "place"), "places")
+    return rows, rows.select(F.col("place").alias("doc_id"), "text").dropDuplicates(["doc_id"])
+
+
 def repeated_windows(docs: DataFrame, symbols: Column, window: int, gram: int, classes: Classes) -> DataFrame:
     """``doc_id`` and ``runs`` (``start``, ``n``): the windows of a document that also start earlier.
 

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.repeats import covered, repeated_windows
+from quarry.llm.repeats import covered, repeated_windows, told_apart
 from quarry.llm.texts import hashed, words
 from quarry.sources.tables import read_table
 
@@ -98,10 +98,12 @@ def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
 
     Returns ``doc_id``, ``n_words``, ``n_removed`` and ``kept``, the remaining words
     joined by single spaces. A null text has no words. ``docs`` needs an integer
-    ``doc_id``, each once, and ``text``; rows without an id are left out and
-    other columns are ignored."""
+    ``doc_id`` and ``text``; rows without an id are left out and other columns are
+    ignored. A repeated row counts once and gets the same result each time; different
+    texts under one id count as documents that follow each other."""
     texts = docs.where("doc_id IS NOT NULL").select(F.col("doc_id").cast("long"), "text")
-    gone = repeated_windows(texts, hashed(words(F.col("text"))), length, GRAM, classes)
+    rows, once = told_apart(texts)
+    gone = repeated_windows(once, hashed(words(F.col("text"))), length, GRAM, classes)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -116,7 +118,7 @@ def remove_repeats(docs: DataFrame, length: int = 20) -> DataFrame:
                 [batch.column(0), *(pa.array(c, pa.int64()) for c in columns[:2]),
                  pa.array(columns[2], pa.binary()).cast(pa.string())], ["doc_id", "n_words", "n_removed", "kept"])
 
-    return (texts.join(gone, "doc_id", "left")
+    return (rows.join(gone.select(F.col("doc_id").alias("place"), "runs"), "place", "left")
             .select("doc_id", F.encode(F.coalesce("text", F.lit("")), "UTF-8").alias("text"), "runs")
             .mapInArrow(cut, "doc_id long, n_words long, n_removed long, kept string"))
 

@@ -45,6 +45,21 @@ def test_bytes(docs, texts):
     assert all((r.n_spans == 0) == (r.n_removed == 0) for r in got)
 
 
+@pytest.mark.parametrize("module, length, join", [(word_repeats, 20, " ".join), (byte_repeats, 100, lambda w: " ".join(w).encode())])
+def test_ids_that_repeat(spark, sentence, module, length, join):
+    """Rows that repeat count once; two texts under one id are two documents."""
+    passage, other, alone = sentence(1, 60), sentence(2, 60), sentence(3, 60)
+    rows = [(5, f"{other} {passage}"), (2, passage), (2, passage), (7, alone), (7, alone), (7, None), (3, other), (3, f"x {other}")]
+    left = module.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    got = sorted((r.doc_id, r.n_removed > 0, len(r.kept)) for r in left)
+    size = len(join(passage.split()))
+    assert len(got) == len(rows)
+    assert got[:2] == [(2, False, size)] * 2
+    assert [x[:2] for x in got[2:4]] == [(3, False), (3, True)]
+    assert got[4][1] and got[4][2] <= 1
+    assert got[5:] == [(7, False, 0), *[(7, False, len(join(alone.split())))] * 2]
+
+
 def test_windows_that_occur_twice_share_a_class():
     """Short texts of few symbols, so that the index's last symbol also stands inside of windows."""
     draw = random.Random(7)

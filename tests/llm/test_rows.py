@@ -29,6 +29,15 @@ def test_bpe_equals_the_reference_tokenizer(spec_path, sf):
     assert [codec.decode(x) for x in ids] == texts
 
 
+def test_bpe_of_very_long_words(spec_path):
+    from tokenizers import Tokenizer
+    draw = random.Random(4)
+    words = ["".join(draw.choice("etaoinshrdlu") for _ in range(n)) for n in (201, 5_000, 1_000_000)] + ["a" * 300_001, "é☃" * 5_000]
+    codec, library = bpe.Codec(bpe.read_spec(spec_path)), Tokenizer.from_file(spec_path)
+    assert all(codec.merged(w.encode()) == library.encode(w, add_special_tokens=False).ids for w in words[:4])
+    assert codec.encode(words) == [e.ids for e in library.encode_batch(words, add_special_tokens=False)]
+
+
 def test_bpe_round_trip(docs, spec_path):
     spec = bpe.read_spec(spec_path)
     table = docs("Some text, and   more.\n", None, "ñandú ☃")
