@@ -42,10 +42,17 @@ def components(edges: DataFrame) -> DataFrame:
         state = now
 
 
+def _parts(grouped: DataFrame) -> DataFrame:
+    """The largest group of every bucket with several, and the number of items outside it."""
+    return grouped.groupBy("bucket", "group").count().groupBy("bucket").agg(
+        F.max_by("group", F.struct("count", "group")).alias("main"), F.count("*").alias("n"),
+        (F.sum("count") - F.max("count")).alias("outside")).where("n > 1")
+
+
 def linked_groups(members: DataFrame, payload: Callable[[DataFrame], DataFrame],
                   similar: Callable[[DataFrame], DataFrame],
                   close: Callable[[Column, Column], Column] | None = None, keep_marks: bool = False,
-                  known: DataFrame | None = None, fetch_late: bool = False) -> DataFrame:
+                  known: DataFrame | None = None, fetch_late: bool = False, crowd: int | None = None) -> DataFrame:
     """``node`` and ``group`` of every item that is similar to another one.
 
     ``members``: ``bucket`` and ``node`` (both long). ``payload`` gets the nodes
@@ -56,7 +63,10 @@ def linked_groups(members: DataFrame, payload: Callable[[DataFrame], DataFrame],
     marks are close, which spares fetching items that met by chance.
     ``keep_marks`` stores the marks and holds every other pair to ``close`` too.
     ``known`` has links ``a``, ``b`` found before; they count like those found here.
-    ``fetch_late`` suits items that seldom meet: it fetches them only for pairs whose marks are close."""
+    ``fetch_late`` suits items that seldom meet: it fetches them only for pairs whose marks are close.
+    ``crowd`` suits items that share several buckets if they are similar. Where more items than that are
+    left outside the largest group, they meet only if they share a second such bucket. Without it the
+    comparisons in a bucket of unlike items grow with the square of their number."""
     item = F.struct("node", "mark") if close else F.struct("node")
     marks = ["mark"] if keep_marks else []
     if fetch_late:
@@ -90,11 +100,18 @@ def linked_groups(members: DataFrame, payload: Callable[[DataFrame], DataFrame],
     found = components(first)
     grouped = staged(crowded.join(found, "node", "left")
                      .select("bucket", "node", "lead", *marks, F.coalesce("group", "node").alias("group")), "grouped")
-    parts = grouped.groupBy("bucket", "group").count().groupBy("bucket").agg(
-        F.max_by("group", F.struct("count", "group")).alias("main"), F.count("*").alias("n")).where("n > 1")
+    parts = _parts(grouped)
+    if crowd is not None:
+        full = parts.where(F.col("outside") > crowd).select("bucket")
+        shared = (grouped.join(full, "bucket").groupBy("node", "group", *marks)
+                  .agg(F.array_sort(F.collect_set("bucket")).alias("b")))
+        couples = F.expr("flatten(transform(b, (x, i) -> transform(slice(b, i + 2, size(b)), y -> xxhash64(x, y))))")
+        shared = shared.select(F.explode(couples).alias("bucket"), "node", F.lit(None).cast("long").alias("lead"), *marks, "group")
+        grouped = staged(grouped.join(full, "bucket", "left_anti").unionByName(shared), "split")
+        parts = _parts(grouped)
     rest = grouped.join(parts.select("bucket", "main"), "bucket")
     # The leader has met everyone in its bucket.
-    rest = rest.where("node != lead")
+    rest = rest.where("lead IS NULL OR node != lead")
     side = lambda s: [F.col("node").alias(s), F.col("group").alias(f"group_{s}"), *[F.col(m).alias(f"mark_{s}") for m in marks]]
     outside = rest.where("group != main").select("bucket", "main", *side("u"))
     # Two outsiders meet once, not in both orders.
