@@ -55,7 +55,10 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """All stages over the ``documents`` table; each result is written and read back."""
+    """All stages over the ``documents`` table; each result is written and read back.
+
+    Documents with a null or empty text go with the first stage. Rows without an id stay, but are never
+    compared with others. Rows that repeat an id are treated alike. An empty table gives no rows."""
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name)

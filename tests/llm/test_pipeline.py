@@ -44,7 +44,7 @@ def test_every_stage_takes_effect(run, prose):
     for r in out.collect():
         assert r.n_tokens == len(r.ids)
         texts.setdefault(r.doc_id, []).append(r.text)
-    assert texts[1] == [good[1]] and texts[2] == [good[2]] and set(texts[3]) == {good[3]}
+    assert texts[1] == [good[1]] and texts[2] == [good[2]] and texts[3] == [good[3]] * 2
     assert texts[5] == [f"{prose(5)}\n{shared}"] and texts[6] == [prose(6)]
     assert texts[None] == [prose(12)]
     assert not {4, 7, 9, 10, 11} & texts.keys()
