@@ -124,6 +124,19 @@ def test_like_lines_are_found_at_every_length(docs, sentence):
         assert len(like) > 20 and len(like & found) >= 0.97 * len(like), size
 
 
+def test_words_are_counted_in_every_text(docs, sentence):
+    texts = [sentence(k, 30) for k in range(50)]
+    counts = line_dedup._word_counts(docs(*texts, None, "", "lone"))
+    assert counts.sum() == 50 * 30 + 1
+
+
+def test_word_pairs_are_small():
+    """Each takes four bytes, as every line is stored and sent with up to a dozen of them."""
+    words = np.arange(60, dtype=np.int64) * 0x1E3779B97F4A7C15
+    pairs, found = line_dedup.word_pairs(words, np.array([0, 4, 60]), np.ones(line_dedup.CELLS, np.int64))
+    assert pairs.itemsize == 4 and list(found) == [0, line_dedup.MOST_PAIRS] and len(set(pairs)) == len(pairs)
+
+
 def test_fingerprints_of_like_lines_are_close():
     draw = np.random.default_rng(4)
     words = draw.integers(-1 << 63, (1 << 63) - 1, 60)
