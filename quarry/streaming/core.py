@@ -266,7 +266,8 @@ def decode_record_log(records: DataFrame, good: str, quarantine: str, checkpoint
             stored_keys(batch.sparkSession, quarantine, key, ranges)).where(F.col("batch_id") != batch_id)
         fresh = decode_payloads(batch.join(seen, key, "left_anti")).withColumn("batch_id", F.lit(batch_id)).persist()
         for path, rows in ((good, fresh.where("valid")), (quarantine, fresh.where("NOT valid"))):
-            (rows.select(*outputs[path], "key_range", "batch_id").write.mode("overwrite")
+            # Rows of one range come together first: else every task would write a file for each range.
+            (rows.select(*outputs[path], "key_range", "batch_id").hint("rebalance", "key_range").write.mode("overwrite")
                  .option("partitionOverwriteMode", "dynamic").partitionBy("key_range", "batch_id").parquet(path))
         if on_batch is not None:
             on_batch(fresh.where("valid").select(*outputs[good]), batch_id)

@@ -1,6 +1,7 @@
 """Stream operators on small files made up for the tests."""
 
 import datetime as dt
+import glob
 import json
 import os
 
@@ -112,6 +113,17 @@ def test_a_batch_opens_only_its_own_key_ranges(spark, tmp_path):
     assert sorted((int(r.sequence_number), r.batch_id) for r in stored.collect()) == [(5, 0), (6, 1), (9_000_000, 1)]
 
 
+def test_a_batch_writes_each_key_range_as_one_file(spark, tmp_path):
+    """However many tasks decode it; small files slow down every later batch."""
+    src, good, bad, ck = (str(tmp_path / x) for x in ("in", "good", "bad", "ck"))
+    rows = [_reading(n * 1_000_000 + k, "2024-03-01 00:00:00") for n in range(3) for k in range(40)]
+    _records(spark, rows, src)
+    S.decode_record_log(S.stream_files(spark, "parquet", src, spark.read.parquet(src).schema), good, bad, ck)
+    assert spark.read.parquet(good).count() == 120
+    for n in range(3):
+        assert len(glob.glob(f"{good}/key_range=r{n:06d}/batch_id=0/part-*.parquet")) == 1
+
+
 def test_late_readings_count_in_their_own_hour_once(spark, tmp_path):
     src, base, ck = (str(tmp_path / x) for x in ("in", "out", "ck"))
     arrivals = [[_reading(1, "2024-03-01 10:59:59.9"), _reading(2, "2024-03-01 11:00:00", "30")],
