@@ -91,6 +91,7 @@ def test_large_tables_train_on_more_partitions(spark, monkeypatch):
     from quarry.ml import features
     assert features.training_frame(spark.range(100)).rdd.getNumPartitions() == 4
     assert features.training_frame(spark.range(100), 9).rdd.getNumPartitions() == 9
+    assert features.training_frame(spark.range(600_000)).rdd.getNumPartitions() == 13
     monkeypatch.setattr(features, "PARTITION_ROWS", 10)
     frame = features.training_frame(spark.range(100))
     assert frame.rdd.getNumPartitions() == 11 and frame.count() == 100
