@@ -147,3 +147,18 @@ def test_list_files_with_odd_names(spark, tmp_path):
     for name, size in sizes.items():
         (tmp_path / name).write_bytes(b"x" * size)
     assert {r.name: r.length for r in list_files(spark, str(tmp_path)).collect()} == sizes
+
+
+def test_listed_paths_stay_in_the_jvm(spark, tmp_path, monkeypatch):
+    """Fetching each path into Python takes longer than the listing itself."""
+    from quarry.sources.files import list_files
+    for k in range(70):
+        (tmp_path / f"{k}.jpg").write_bytes(b"x" * k)
+    key = "spark.sql.files.openCostInBytes"
+    before = spark.conf.get(key)
+
+    def fetch(df):
+        raise AssertionError("paths were fetched")
+    monkeypatch.setattr(type(spark.range(1)), "inputFiles", fetch)
+    assert {r.name: r.length for r in list_files(spark, str(tmp_path)).collect()} == {f"{k}.jpg": k for k in range(70)}
+    assert spark.conf.get(key) == before
