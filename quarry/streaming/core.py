@@ -172,6 +172,9 @@ PAYLOAD_FIELDS = ("idtemp", "data", "type", "timestamp")
 READING_RANGES = {"temperature": (20.0, 25.0), "hydraulic_pressure": (70.0, 80.0), "powerfactor": (0.7, 1.0)}
 _NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
 _STAMP = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?$"
+_TEXT = r'[ \t\n\r]*"[^"\\\x00-\x1F]*+"[ \t\n\r]*'
+# One JSON object of just as many string fields as a payload needs, none of them with an escape.
+_PLAIN = rf"\A[ \t\n\r]*\{{{_TEXT}:{_TEXT}(?:,{_TEXT}:{_TEXT}){{{len(PAYLOAD_FIELDS) - 1}}}\}}[ \t\n\r]*\z"
 
 
 def decode_payloads(records: DataFrame, data_col: str = "data") -> DataFrame:
@@ -183,17 +186,25 @@ def decode_payloads(records: DataFrame, data_col: str = "data") -> DataFrame:
     No payload raises an error; what isn't valid has null readings.
     """
     text = F.col(data_col).cast("string")
+    # Nearly all payloads have only the wanted fields. Reading these by name takes a fraction of the time.
+    plain = F.from_json(text, ", ".join(f"`{n}` string" for n in PAYLOAD_FIELDS))
+    records = records.withColumn("_q", F.when(F.is_valid_utf8(text) & text.rlike(_PLAIN), plain))
+    complete = F.lit(True)
+    for n in PAYLOAD_FIELDS:
+        complete &= F.col(f"_q.{n}").isNotNull()
     # Text after the object would close one of the two brackets around it, never both.
     in_array = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
     in_object = F.try_parse_json(F.concat(F.lit('{"a":'), text, F.lit("}")))
-    parsed = records.withColumn("_v", F.when(F.is_valid_utf8(text) & in_object.isNotNull(), in_array))
+    parsed = records.withColumn("_plain", complete).withColumn(
+        "_v", F.when(~F.col("_plain") & F.is_valid_utf8(text) & in_object.isNotNull(), in_array))
 
     def field(name: str) -> Column:
         value = F.try_variant_get("_v", f"$[0].{name}", "variant")
         return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get("_v", f"$[0].{name}", "string"))
 
     alone = F.try_variant_get("_v", "$[1]", "variant").isNull()
-    parsed = parsed.withColumn("_p", F.when(alone, F.struct(*[field(n).alias(n) for n in PAYLOAD_FIELDS])))
+    parsed = parsed.withColumn("_p", F.when(F.col("_plain"), F.col("_q")).when(
+        alone, F.struct(*[field(n).alias(n) for n in PAYLOAD_FIELDS])))
     reading = F.when(F.col("_p.data").rlike(_NUMBER), F.col("_p.data").try_cast("double"))
     event_ts = F.when(F.col("_p.timestamp").rlike(_STAMP), F.col("_p.timestamp").try_cast("timestamp_ntz"))
     parsed = parsed.withColumn("_r", reading).withColumn("_t", event_ts)
@@ -207,7 +218,7 @@ def decode_payloads(records: DataFrame, data_col: str = "data") -> DataFrame:
                   .withColumn("event_ts", F.when(F.col("valid"), F.col("_t")))
                   .withColumn("idtemp", F.col("_p.idtemp")).withColumn("type", F.col("_p.type"))
                   .withColumn("in_range", F.coalesce(in_range, F.lit(False)))
-                  .drop("_v", "_p", "_r", "_t"))
+                  .drop("_q", "_plain", "_v", "_p", "_r", "_t"))
 
 
 def select_shards(records: DataFrame, shards: list[str] | None = None, start_after: str | None = None,
@@ -260,8 +271,9 @@ def decode_record_log(records: DataFrame, good: str, quarantine: str, checkpoint
         empty.write.mode("ignore").parquet(f"{path}/key_range=r/batch_id=-1")
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.dropDuplicates([key]).withColumn("key_range", key_range).persist()
-        ranges = [r.key_range for r in batch.select("key_range").distinct().collect()]
+        ranges = [r.key_range for r in batch.select(key_range.alias("key_range")).distinct().collect()]
+        # Dealt by key first, the records are sorted once, for dropping copies and for the comparison.
+        batch = batch.repartition(key).dropDuplicates([key]).withColumn("key_range", key_range)
         seen = stored_keys(batch.sparkSession, good, key, ranges).unionByName(
             stored_keys(batch.sparkSession, quarantine, key, ranges)).where(F.col("batch_id") != batch_id)
         fresh = decode_payloads(batch.join(seen, key, "left_anti")).withColumn("batch_id", F.lit(batch_id)).persist()
@@ -272,7 +284,6 @@ def decode_record_log(records: DataFrame, good: str, quarantine: str, checkpoint
         if on_batch is not None:
             on_batch(fresh.where("valid").select(*outputs[good]), batch_id)
         fresh.unpersist()
-        batch.unpersist()
 
     run_available(records, checkpoint, "append", write)
 

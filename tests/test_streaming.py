@@ -74,6 +74,22 @@ def test_decode_payloads_flags(spark):
     assert got["4"] == (True, 1.5, False)
 
 
+def test_plain_payloads_are_read_by_name(spark):
+    """The quick way takes only what the thorough one would accept, and both give the same readings."""
+    # Made-up sensor payloads, some deliberately broken.
+    good = '{"idtemp": "0-é", "data": "21.5", "type": "temperature", "timestamp": "2024-03-01 00:00:01"}'
+    quick = [good, " " + good + "\n", good.replace(": ", ":").replace(", ", " ,\t")]
+    thorough = [good.replace("}", ', "more": 1}'), good.replace("0-é", "0-\\u00e9")]
+    broken = [good + "]", good + good, good + " }", good.replace('"21.5"', "21.5"), good.replace("type", "idtemp"),
+              good.replace("type", "Type"), good[:-1], good.replace("0-é", "0-\n")]
+    df = spark.createDataFrame([(k, bytearray(x.encode())) for k, x in enumerate(quick + thorough + broken)], "k int, data binary")
+    rows = S.decode_payloads(df).withColumn("plain", F.col("data").cast("string").rlike(S._PLAIN)).orderBy("k").collect()
+    assert [r.valid for r in rows] == [True] * 5 + [False] * len(broken)
+    assert {(r.idtemp, r.reading, r.type, r.event_ts) for r in rows[:5]} == {
+        ("0-é", 21.5, "temperature", dt.datetime(2024, 3, 1, 0, 0, 1))}
+    assert [r.plain for r in rows[:5]] == [True] * 3 + [False] * 2
+
+
 def test_broken_payloads_go_to_quarantine_and_the_stream_goes_on(spark, tmp_path):
     # Made-up sensor payloads, most of them deliberately broken.
     payload = '{"idtemp": "0-1", "data": "%s", "type": "temperature", "timestamp": "%s"}'
