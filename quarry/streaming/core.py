@@ -273,7 +273,7 @@ def decode_record_log(records: DataFrame, good: str, quarantine: str, checkpoint
     def write(batch: DataFrame, batch_id: int) -> None:
         ranges = [r.key_range for r in batch.select(key_range.alias("key_range")).distinct().collect()]
         # Dealt by key first, the records are sorted once, for dropping copies and for the comparison.
-        batch = batch.repartition(key).dropDuplicates([key]).withColumn("key_range", key_range)
+        batch = batch.repartition(key).dropDuplicates([key]).withColumn("key_range", key_range).persist()
         seen = stored_keys(batch.sparkSession, good, key, ranges).unionByName(
             stored_keys(batch.sparkSession, quarantine, key, ranges)).where(F.col("batch_id") != batch_id)
         fresh = decode_payloads(batch.join(seen, key, "left_anti")).withColumn("batch_id", F.lit(batch_id)).persist()
@@ -284,6 +284,7 @@ def decode_record_log(records: DataFrame, good: str, quarantine: str, checkpoint
         if on_batch is not None:
             on_batch(fresh.where("valid").select(*outputs[good]), batch_id)
         fresh.unpersist()
+        batch.unpersist()
 
     run_available(records, checkpoint, "append", write)
 
