@@ -16,6 +16,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quarry.session import checkpoint_root
+
 
 # ---------------------------------------------------------------------------
 # Sources
@@ -261,6 +263,7 @@ def decode_record_log(records: DataFrame, good: str, quarantine: str, checkpoint
     replace what it wrote for the same batch id before.
     """
     spark = records.sparkSession
+    checkpoint_root(spark)
     prefix = F.expr(f"substring({key}, 1, greatest(length({key}) - {range_digits}, 0))")
     key_range = F.concat(F.lit("r"), F.coalesce(F.regexp_replace(prefix, "[^0-9]", "_"), F.lit("")))
     source = [key, "shard_id", "partition_key", arrival]
@@ -272,19 +275,22 @@ def decode_record_log(records: DataFrame, good: str, quarantine: str, checkpoint
 
     def write(batch: DataFrame, batch_id: int) -> None:
         ranges = [r.key_range for r in batch.select(key_range.alias("key_range")).distinct().collect()]
-        # Dealt by key first, the records are sorted once, for dropping copies and for the comparison.
-        batch = batch.repartition(key).dropDuplicates([key]).withColumn("key_range", key_range).persist()
+        # Keys start alike, so sorting them by a digest is quicker. Dealt by both first, the records are
+        # sorted once, for dropping copies and for the comparison.
+        digest = F.xxhash64(key).alias("_digest")
+        batch = batch.select("*", digest).repartition("_digest", key).dropDuplicates(["_digest", key])
         seen = stored_keys(batch.sparkSession, good, key, ranges).unionByName(
             stored_keys(batch.sparkSession, quarantine, key, ranges)).where(F.col("batch_id") != batch_id)
-        fresh = decode_payloads(batch.join(seen, key, "left_anti")).withColumn("batch_id", F.lit(batch_id)).persist()
+        fresh = decode_payloads(batch.join(seen.select(key, digest), ["_digest", key], "left_anti").drop("_digest"))
+        # A cached batch would be decoded again after each write, as it was compared with the folders written to.
+        fresh = (fresh.withColumn("data", F.when(~F.col("valid"), F.col("data")))
+                 .withColumn("key_range", key_range).withColumn("batch_id", F.lit(batch_id)).checkpoint())
         for path, rows in ((good, fresh.where("valid")), (quarantine, fresh.where("NOT valid"))):
             # Rows of one range come together first: else every task would write a file for each range.
             (rows.select(*outputs[path], "key_range", "batch_id").hint("rebalance", "key_range").write.mode("overwrite")
                  .option("partitionOverwriteMode", "dynamic").partitionBy("key_range", "batch_id").parquet(path))
         if on_batch is not None:
             on_batch(fresh.where("valid").select(*outputs[good]), batch_id)
-        fresh.unpersist()
-        batch.unpersist()
 
     run_available(records, checkpoint, "append", write)
 

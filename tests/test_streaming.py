@@ -140,6 +140,24 @@ def test_a_batch_writes_each_key_range_as_one_file(spark, tmp_path):
         assert len(glob.glob(f"{good}/key_range=r{n:06d}/batch_id=0/part-*.parquet")) == 1
 
 
+def test_each_payload_is_decoded_once(spark, tmp_path, monkeypatch):
+    """Decoding is the dear part, and each batch has several outputs."""
+    src, good, bad, ck = (str(tmp_path / x) for x in ("in", "good", "bad", "ck"))
+    _records(spark, [_reading(k, "2024-03-01 00:00:00") for k in range(40)], src)
+    decoded, decode = spark.sparkContext.accumulator(0), S.decode_payloads
+
+    def count(data):
+        decoded.add(1)
+        return data
+
+    counted = F.udf(count, "binary").asNondeterministic()
+    monkeypatch.setattr(S, "decode_payloads", lambda rows: decode(rows.withColumn("data", counted("data"))))
+    S.decode_record_log(S.stream_files(spark, "parquet", src, spark.read.parquet(src).schema), good, bad, ck,
+                        on_batch=lambda rows, batch_id: rows.collect())
+    assert spark.read.parquet(good).count() == 40
+    assert decoded.value == 40
+
+
 def test_late_readings_count_in_their_own_hour_once(spark, tmp_path):
     src, base, ck = (str(tmp_path / x) for x in ("in", "out", "ck"))
     arrivals = [[_reading(1, "2024-03-01 10:59:59.9"), _reading(2, "2024-03-01 11:00:00", "30")],
