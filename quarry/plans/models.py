@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from quarry.ml import trees as T
 from quarry.ml.boosting import AdaBoostR2Model, BoostedTrees, fit_adaboost_r2, fit_boosted_trees
+from quarry.ml.deep_trees import fit_deep_trees
 from quarry.ml.evaluation import regression_metrics
 from quarry.ml.features import (ScalerModel, contiguous_folds, fit_unit_variance, fit_zscore, hash_split, stage_split,
                                 training_frame)
@@ -140,8 +141,8 @@ def unsold_parcel_estimates(spark: SparkSession, root: str, path: str | None = N
 def decision_tree_fit(spark: SparkSession, root: str, partitions: int | None = None) -> DataFrame:
     """One regression tree grown to the depth cap: its depth, leaves and training MSE."""
     m = training_frame(model_table(spark, root), partitions).persist()
-    model = T.decision_tree(MODEL_FEATURES, LABEL).fit(m)
-    depth, leaves = T.tree_size(model)
+    model = fit_deep_trees(m, MODEL_FEATURES, LABEL)
+    depth, leaves = model.size()
     mse = regression_metrics(model.transform(m), LABEL, "prediction").first()["mse"]
     m.unpersist()
     return spark.createDataFrame([(depth, leaves, float(mse))], "depth int, n_leaves int, train_mse double")
