@@ -153,6 +153,15 @@ def test_holdout_tournament(spark, sf, tmp_path):
     assert np.mean([abs(r.logerror - r.prediction) for r in scored]) <= 1.05 * min(r["mae"] for r in rows.values())
 
 
+def test_tournament_keeps_its_full_forest_in_a_table(spark, sf):
+    table = model_table(spark, sf)
+    model = MD._fit_named("random_forest", table, MODEL_FEATURES, None)
+    assert model.subtrees.count() >= 100 and len(model.top.number) < 1_000 < model.size()[1]
+    scored = model.transform(table).select("logerror", "prediction").collect()
+    y = np.array([r.logerror for r in scored])
+    assert len(y) == table.count() and np.mean([(r.logerror - r.prediction) ** 2 for r in scored]) < 0.5 * y.var()
+
+
 def test_cv_tournament_linear_and_knn(spark, sf):
     rows = {r["model"]: r for r in MD.cv_model_tournament(spark, sf).collect()}
     assert set(rows) == set(MD.CV_MODELS) and sum(r["winner"] for r in rows.values()) == 1
